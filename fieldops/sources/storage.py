@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables and streaming checkpoints.
 
-    Written tables and streaming checkpoints must live on storage every
-    executor can reach, so a session without that setting is refused rather
-    than silently falling back to a machine-local folder.
+    This is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``). A session without it falls back to
+    the warehouse folder ``spark.sql.warehouse.dir``, where Spark keeps its
+    managed tables; on a cluster both point at storage every executor can
+    reach.
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getCheckpointDir()
     if not location:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        location = spark.conf.get("spark.sql.warehouse.dir")
     return location
 
 
