@@ -33,7 +33,8 @@ from fieldops.functions.text import WORK, equals_ignoring_case
 from fieldops.operators.calendar import (
     bounded_broadcast, calendar_weeks, fiscal_week_days, period_days, period_length)
 from fieldops.operators.intervals import (
-    effective_dated_join, intervals_without_days, pair_intervals_with_days)
+    effective_dated_join, intervals_without_days, pair_intervals_with_days,
+    pair_intervals_with_groups)
 
 SUM_HOURS = T.DecimalType(20, 2)
 # Exact intermediate for averages: enough scale that rounding to two places
@@ -176,12 +177,12 @@ def unit_week_targets(calendar: DataFrame, sla_history: DataFrame, properties: D
     Columns: week_start, unit_id, unit_desc, borough, district, sla_id,
     sla_min_days, sla_max_days.
     """
-    weeks = bounded_broadcast(
-        calendar_weeks(calendar, start, end).select("ref_date", "week_start"),
-        period_length(start, end))
+    weeks = calendar_weeks(calendar, start, end).select("ref_date", "week_start")
     versions = borough_versions(sla_history, start, end, borough).select(*SLA_COLUMNS)
-    pairs = pair_intervals_with_days(versions, weeks, "effective_start_adj",
-                                     "effective_end_adj", start, end)
+    # Distinct (version, week) pairs feed both the terms and the search for
+    # versions without a week, so their shuffle is computed once and reused.
+    pairs = pair_intervals_with_groups(versions, weeks, "effective_start_adj",
+                                       "effective_end_adj", start, end, "week_start").distinct()
     terms = ["unit_id", "borough", "district", "sla_id", "sla_min_days", "sla_max_days"]
     lonely = intervals_without_days(versions, pairs, SLA_COLUMNS).select(
         F.lit(None).cast("date").alias("week_start"), *terms)
