@@ -17,7 +17,8 @@ def sf_dir(scale: str) -> str:
 def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="fieldops-tests", shuffle_partitions=4,
                             extra={"spark.ui.showConsoleProgress": "false",
-                                   "spark.sql.autoBroadcastJoinThreshold": "10485760"})
+                                   "spark.sql.autoBroadcastJoinThreshold": "10485760",
+                                   "spark.sql.maxMetadataStringLength": "10000"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
