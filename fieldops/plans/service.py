@@ -383,18 +383,24 @@ def _compliance(calendar, properties, daily_tasks, sla_history, start, end,
     rows = effective_dated_join(days, versions, "omppropid", "unit_id", "ref_date",
                                 "effective_start_adj", "effective_end_adj", "left")
     # A day covered by two versions counts twice in the week, as it always has.
-    week = Window.partitionBy("omppropid", "fiscal_week")
-    visit_days = F.sum("visited").over(week)
+    # Week totals are a partial aggregate joined back to the distinct
+    # (week, level) rows, so no week's rows are gathered into one task.
+    totals = rows.groupBy(F.col("omppropid").alias("_t_prop"),
+                          F.col("fiscal_week").alias("_t_week")).agg(
+        F.sum("nvisits").cast("bigint").alias("visits"),
+        F.sum("visited").cast("bigint").alias("visit_days"),
+        F.sum("hours").cast(SUM_HOURS).alias("hours"),
+        F.sum("crew_hours").cast(SUM_HOURS).alias("crew_hours"))
     extra = ["description"] if with_desc else []
-    return rows.select(
+    levels = rows.select(
         "omppropid", *extra, "district", "fiscal_week", "ndays", "sla_id",
-        _target(F.col("ndays"), F.col("sla_min_days")).alias("target"),
-        F.sum("nvisits").over(week).cast("bigint").alias("visits"),
-        visit_days.cast("bigint").alias("visit_days"),
-        F.sum("hours").over(week).cast(SUM_HOURS).alias("hours"),
-        F.sum("crew_hours").over(week).cast(SUM_HOURS).alias("crew_hours"),
-        F.when(visit_days == 0, F.lit(1)).otherwise(F.lit(0)).alias("idle"),
-    ).distinct()
+        _target(F.col("ndays"), F.col("sla_min_days")).alias("target")).distinct()
+    joined = levels.join(totals, (levels["omppropid"] == totals["_t_prop"])
+                         & (levels["fiscal_week"] == totals["_t_week"]), "inner")
+    return joined.select(
+        "omppropid", *extra, "district", "fiscal_week", "ndays", "sla_id", "target",
+        "visits", "visit_days", "hours", "crew_hours",
+        F.when(F.col("visit_days") == 0, F.lit(1)).otherwise(F.lit(0)).alias("idle"))
 
 
 def weekly_compliance(calendar: DataFrame, properties: DataFrame, daily_tasks: DataFrame,
