@@ -119,16 +119,23 @@ def _last_work_by_object(daily_tasks: DataFrame) -> DataFrame:
             .groupBy("gisobjid").agg(F.max("date_worked").alias("last_entry")))
 
 
-def _task_measures(sites: DataFrame, daily_tasks: DataFrame, start: date, end: date,
-                   zero_when_idle: bool) -> DataFrame:
+TASK_COLUMNS = ["ncleaning_visits", "ncleaning_days", "ncleaning_hours", "npacker_visits",
+                "npacker_days", "last_entry", "overflowing", "food", "visits", "crew_hours"]
+
+
+def _attach_task_measures(base: DataFrame, daily_tasks: DataFrame, start: date, end: date,
+                          zero_when_idle: bool) -> DataFrame:
+    """``base`` (rows carrying ``gisobjid``) with the task measures of each row's object.
+
+    Columns of ``base`` followed by ``TASK_COLUMNS``.
+    """
     per_obj = _period_work_by_object(daily_tasks, start, end)
     last = _last_work_by_object(daily_tasks)
-    base = sites.select("omppropid", "gisobjid")
-    joined = (base.join(per_obj, "gisobjid", "left").join(last, "gisobjid", "left"))
+    joined = base.join(per_obj, "gisobjid", "left").join(last, "gisobjid", "left")
     idle_visits = F.lit(0 if zero_when_idle else 1)
     zero = F.lit(0)
     return joined.select(
-        "omppropid",
+        *base.columns,
         F.when(F.coalesce(F.col("ntasks"), zero) == 0, idle_visits)
         .otherwise(F.coalesce(F.col("ncleaning_visits"), zero)).cast("int").alias("ncleaning_visits"),
         F.coalesce(F.col("ncleaning_days"), zero).cast("int").alias("ncleaning_days"),
@@ -142,6 +149,12 @@ def _task_measures(sites: DataFrame, daily_tasks: DataFrame, start: date, end: d
         F.coalesce(F.col("crew_hours"), zero).cast(SUM_HOURS).alias("crew_hours"))
 
 
+def _task_measures(sites: DataFrame, daily_tasks: DataFrame, start: date, end: date,
+                   zero_when_idle: bool) -> DataFrame:
+    return _attach_task_measures(sites.select("omppropid", "gisobjid"), daily_tasks, start, end,
+                                 zero_when_idle)
+
+
 def task_split_summary(sites: DataFrame, daily_tasks: DataFrame, start: date = DEFAULT_START,
                        end: date = DEFAULT_END, zero_when_idle: bool = False) -> DataFrame:
     """Per site: cleaning and packer visits and days, cleaning crew hours, last entry.
@@ -515,37 +528,49 @@ HOUR_MEASURES = ["ncleaning_hours", "nhours_baiting"]
 DATE_MEASURES = ["last_entry", "last_inspection", "last_audit"]
 
 
+LABELS = ["borough", "nrr_name", "district", "site_name", "sla"]
+
+
 def _site_measures(sites, daily_tasks, inspections, audits, audit_hazards, work_orders,
                    booked_hours, order_comments, order_objects, start, end,
                    count_labour_once=False, zero_when_idle=False) -> DataFrame:
-    """One row per site with its labels and every measure, zero-filled."""
-    tasks = _task_measures(sites, daily_tasks, start, end, zero_when_idle).select(
-        "omppropid", "ncleaning_visits", "ncleaning_days", "ncleaning_hours",
-        "npacker_visits", "npacker_days", "last_entry")
+    """One row per site with its labels and every measure, zero-filled.
+
+    Each summary arrives with one row per key and is joined once to the
+    register; the planner broadcasts the summaries that measure small.
+    """
+    register = site_register(sites).select("gispropnum", "omppropid", "gisobjid", *LABELS)
+    with_tasks = _attach_task_measures(register, daily_tasks, start, end, zero_when_idle)
     insp = _inspections_by_site(inspections, start, end)
     pip, last_audit = _audits_by_site(audit_hazards, audits, start, end)
     bait = _baiting_by_site(work_orders, booked_hours, order_comments, order_objects, sites,
                             start, end, count_labour_once)
-    joined = (site_register(sites)
-              .join(tasks, "omppropid", "left")
+    joined = (with_tasks
               .join(insp, "omppropid", "left")
               .join(pip, "omppropid", "left")
               .join(last_audit, "omppropid", "left")
               .join(bait, "omppropid", "left"))
     zero = F.lit(0)
     return joined.select(
-        "borough", "nrr_name", "district", "gispropnum", "omppropid", "site_name", "sla",
+        "gispropnum", "omppropid", *LABELS,
         *[F.coalesce(c, zero).cast("int").alias(c) for c in COUNT_MEASURES],
         *[F.coalesce(c, zero).cast(SUM_HOURS).alias(c) for c in HOUR_MEASURES],
         *DATE_MEASURES)
 
 
-def _rollup(measures: DataFrame) -> DataFrame:
+def _rollup(measures: DataFrame, with_labels: bool = False) -> DataFrame:
+    """Site and parent rows in one grouping-sets pass; ``_is_parent`` marks parent rows.
+
+    With ``with_labels`` site rows keep their labels (a site row summarises
+    exactly one site, so its maximum is its own value).
+    """
+    labels = [F.max(c).alias(c) for c in LABELS] if with_labels else []
     return site_parent_rollup(
         measures, "gispropnum", "omppropid",
-        [F.sum(c).cast("int").alias(c) for c in COUNT_MEASURES]
+        [F.grouping("omppropid").alias("_is_parent")]
+        + [F.sum(c).cast("int").alias(c) for c in COUNT_MEASURES]
         + [F.sum(c).cast(SUM_HOURS).alias(c) for c in HOUR_MEASURES]
-        + [F.max(c).alias(c) for c in DATE_MEASURES])
+        + [F.max(c).alias(c) for c in DATE_MEASURES] + labels)
 
 
 SCORECARD_COLUMNS = ["gispropnum", "omppropid", "nsites", "ncleaning_visits", "ncleaning_days",
@@ -571,13 +596,20 @@ def site_scorecard(sites: DataFrame, daily_tasks: DataFrame, inspections: DataFr
     return _rollup(measures).select(*SCORECARD_COLUMNS)
 
 
-def _subtotals(scorecard: DataFrame, sites: DataFrame) -> DataFrame:
-    """Parent rows with several sites, labelled from the parent's own site row."""
-    parents = scorecard.filter(F.col("omppropid").isNull() & (F.col("nsites") > 1))
-    own = site_register(sites).select(
-        F.col("omppropid").alias("_own_id"), "borough", "nrr_name", "district", "site_name",
-        "sla")
-    return parents.join(own, parents["gispropnum"] == own["_own_id"], "inner").drop("_own_id")
+def _labelled_rows(rolled: DataFrame, sites: DataFrame) -> DataFrame:
+    """Site rows with their own labels and, for parents with several sites and a
+    site row of their own, parent rows labelled from that row; other parents go.
+
+    One join: only parent rows look for their own row.
+    """
+    own = site_register(sites).select(F.col("omppropid").alias("_own_id"),
+                                      *[F.col(c).alias(f"_own_{c}") for c in LABELS])
+    parent = F.col("_is_parent") == 1
+    joined = rolled.join(own, parent & (rolled["gispropnum"] == own["_own_id"]), "left")
+    kept = joined.filter(~parent | ((F.col("nsites") > 1) & F.col("_own_id").isNotNull()))
+    return kept.select(
+        *[c for c in rolled.columns if c not in LABELS],
+        *[F.when(parent, F.col(f"_own_{c}")).otherwise(F.col(c)).alias(c) for c in LABELS])
 
 
 def parent_subtotals(sites: DataFrame, daily_tasks: DataFrame, inspections: DataFrame,
@@ -591,12 +623,14 @@ def parent_subtotals(sites: DataFrame, daily_tasks: DataFrame, inspections: Data
     sla, ncleaning_visits, npacker_visits, ninspections, npip_rodents,
     ndays_baited, nhours_baiting, ndryice, last_entry.
     """
-    card = site_scorecard(sites, daily_tasks, inspections, audits, audit_hazards, work_orders,
-                          booked_hours, order_comments, order_objects, start, end)
-    return _subtotals(card, sites).select(
-        "gispropnum", F.lit(None).cast("string").alias("omppropid"), "borough", "nrr_name",
-        "district", "site_name", "sla", "ncleaning_visits", "npacker_visits", "ninspections",
-        "npip_rodents", "ndays_baited", "nhours_baiting", "ndryice", "last_entry")
+    measures = _site_measures(sites, daily_tasks, inspections, audits, audit_hazards,
+                              work_orders, booked_hours, order_comments, order_objects,
+                              start, end)
+    rows = _labelled_rows(_rollup(measures, with_labels=True), sites).filter(F.col("_is_parent") == 1)
+    return rows.select(
+        "gispropnum", F.lit(None).cast("string").alias("omppropid"), *LABELS,
+        "ncleaning_visits", "npacker_visits", "ninspections", "npip_rodents", "ndays_baited",
+        "nhours_baiting", "ndryice", "last_entry")
 
 
 REPORT_COLUMNS = [
@@ -629,15 +663,10 @@ def pest_control_report(sites: DataFrame, daily_tasks: DataFrame, inspections: D
     measures = _site_measures(sites, daily_tasks, inspections, audits, audit_hazards,
                               work_orders, booked_hours, order_comments, order_objects,
                               start, end, count_labour_once, zero_when_idle)
-    subtotals = _subtotals(_rollup(measures), sites).withColumn(
-        "omppropid", F.lit(None).cast("string"))
-
-    def shaped(df: DataFrame) -> DataFrame:
-        return df.select(*[
-            (F.col(src).cast(REPORT_HOURS) if src in HOUR_MEASURES else F.col(src)).alias(dst)
-            for src, dst in REPORT_COLUMNS])
-
-    out = shaped(measures).unionByName(shaped(subtotals))
+    rows = _labelled_rows(_rollup(measures, with_labels=True), sites)
+    out = rows.select(*[
+        (F.col(src).cast(REPORT_HOURS) if src in HOUR_MEASURES else F.col(src)).alias(dst)
+        for src, dst in REPORT_COLUMNS])
     if not ordered:
         return out
     return out.orderBy(F.col("gispropnum").asc_nulls_first(), F.col("omppropid").asc_nulls_first())
