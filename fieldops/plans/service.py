@@ -33,8 +33,8 @@ from fieldops.functions.text import WORK, equals_ignoring_case
 from fieldops.operators.calendar import (
     bounded_broadcast, calendar_weeks, fiscal_week_days, period_days, period_length)
 from fieldops.operators.intervals import (
-    effective_dated_join, intervals_without_days, pair_intervals_with_days,
-    pair_intervals_with_groups)
+    effective_dated_join, interval_groups_or_none, intervals_without_days,
+    pair_intervals_with_days)
 
 SUM_HOURS = T.DecimalType(20, 2)
 # Exact intermediate for averages: enough scale that rounding to two places
@@ -179,14 +179,19 @@ def unit_week_targets(calendar: DataFrame, sla_history: DataFrame, properties: D
     """
     weeks = calendar_weeks(calendar, start, end).select("ref_date", "week_start")
     versions = borough_versions(sla_history, start, end, borough).select(*SLA_COLUMNS)
-    # Distinct (version, week) pairs feed both the terms and the search for
-    # versions without a week, so their shuffle is computed once and reused.
-    pairs = pair_intervals_with_groups(versions, weeks, "effective_start_adj",
-                                       "effective_end_adj", start, end, "week_start").distinct()
     terms = ["unit_id", "borough", "district", "sla_id", "sla_min_days", "sla_max_days"]
-    lonely = intervals_without_days(versions, pairs, SLA_COLUMNS).select(
-        F.lit(None).cast("date").alias("week_start"), *terms)
-    distinct_terms = pairs.select("week_start", *terms).unionByName(lonely).distinct()
+    # One pass marks each version's weeks, or NULL where a bucket holds none;
+    # a version whose rows are all NULL covers no selected day. Identical
+    # versions behave identically, and the result is distinct, so a version
+    # is identified by its columns.
+    rows = interval_groups_or_none(versions, weeks, "effective_start_adj", "effective_end_adj",
+                                   start, end, "week_start")
+    matched = rows.filter(F.col("week_start").isNotNull()).select("week_start", *terms).distinct()
+    lonely = (rows.groupBy(*SLA_COLUMNS)
+              .agg(F.max(F.col("week_start").isNotNull()).alias("_any_week"))
+              .filter(~F.col("_any_week"))
+              .select(F.lit(None).cast("date").alias("week_start"), *terms).distinct())
+    distinct_terms = matched.unionByName(lonely)
     desc = properties.select(F.col("omppropid").alias("_prop"),
                              F.col("description").alias("unit_desc"))
     return (distinct_terms.join(desc, distinct_terms["unit_id"] == desc["_prop"], "left")
