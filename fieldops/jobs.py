@@ -100,6 +100,13 @@ def weekly_sla_all_boroughs(spark, tables_dir, start=FACT_SPAN_START,
                                      start, end, None, ordered=False)
 
 
+def district_weekly_sla_attainment(spark, tables_dir, start=S, end=E, borough=B) -> DataFrame:
+    """Per district and week of one borough: properties at their SLA target."""
+    t = Tables(spark, tables_dir)
+    return service.district_weekly_sla_attainment(t.calendar, t.sla_history, t.daily_tasks,
+                                                  t.properties, start, end, borough)
+
+
 # --- site review ----------------------------------------------------------------------------
 
 def eligible_properties(spark, tables_dir, start=S, end=E) -> DataFrame:

@@ -259,6 +259,36 @@ def weekly_sla_report(calendar: DataFrame, sla_history: DataFrame, daily_tasks:
                         F.col("property_number").asc_nulls_first())
 
 
+def district_weekly_sla_attainment(calendar: DataFrame, sla_history: DataFrame,
+                                   daily_tasks: DataFrame, properties: DataFrame,
+                                   start: date = DEFAULT_START, end: date = DEFAULT_END,
+                                   borough: str | None = DEFAULT_BOROUGH) -> DataFrame:
+    """Per district and week: how many properties reached their SLA target.
+
+    Built on the weekly SLA report's rows that have a week: ``nproperties``
+    counts distinct properties, ``nrows`` the report rows, ``nmet`` the rows
+    at 100 percent, and ``avg_progress`` averages the rows' percentages
+    (rows without one are skipped). Rows are reduced per property first, so
+    the district totals come from a two-level aggregation.
+
+    Columns: Boro_Code, district, week_start, nproperties, nrows, nmet,
+    avg_progress.
+    """
+    rows = weekly_sla_report(calendar, sla_history, daily_tasks, properties, start, end,
+                             borough, ordered=False).filter(F.col("week_start").isNotNull())
+    keys = ["Boro_Code", "district", "week_start"]
+    per_property = rows.groupBy(*keys, "property_number").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("SLAProgress") == 100, F.lit(1))).alias("met"),
+        F.sum("SLAProgress").alias("progress"),
+        F.count("SLAProgress").alias("scored"))
+    return per_property.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("nproperties"),
+        F.sum("n").cast("int").alias("nrows"),
+        F.sum("met").cast("int").alias("nmet"),
+        (F.sum("progress") / F.sum("scored")).alias("avg_progress"))
+
+
 # --- site review --------------------------------------------------------------------------
 
 def eligible_properties(properties: DataFrame, start: date = DEFAULT_START,
