@@ -4,7 +4,7 @@
     spark-submit --py-files fieldops.zip fieldops/__main__.py weekly_sla_report /data/parks /reports/sla --borough M
 
 The job reads the source tables from the folder given second and writes its
-result, replacing what is there, to the folder given third.
+result to the folder given third, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for every source")
-    parser.add_argument("output", help="folder the result is written to")
+    parser.add_argument("output", help="new folder the result is written to")
     parser.add_argument("--start", type=date.fromisoformat, help="first day of the period")
     parser.add_argument("--end", type=date.fromisoformat, help="last day of the period")
     parser.add_argument("--borough", help="one-letter borough for the weekly SLA jobs")
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} takes no {', '.join(unknown)}")
 
     spark = build_session(app_name=f"fieldops-{args.job}")
-    writer = job(spark, args.tables_dir, **options).write.mode("overwrite").format(args.format)
+    writer = job(spark, args.tables_dir, **options).write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.output)

@@ -3,8 +3,8 @@
 Every job reads ``<tables_dir>/<table>.parquet`` with the declared schemas
 and returns a lazy ``DataFrame`` for the default period (2023-12-27 to
 2024-01-23, borough Q); keyword arguments change the parameters. Jobs that
-write tables put them below the shared folder named by
-``spark.checkpoint.dir``.
+write tables put each run's table in a new folder below the shared folder
+named by ``spark.checkpoint.dir`` (or at a new path given to them).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
 from fieldops.plans import curation, pest, quality, service
 from fieldops.sources.schemas import SCHEMAS
-from fieldops.sources.storage import output_path
+from fieldops.sources.storage import read_back, run_output_path, write_table
 from fieldops.sources.tables import Tables
 
 S, E, B = DEFAULT_START, DEFAULT_END, DEFAULT_BOROUGH
@@ -300,11 +300,11 @@ def pest_control_report_corrected(spark, tables_dir, start=S, end=E) -> DataFram
 # --- data quality ---------------------------------------------------------------------------
 
 def duplicate_task_entries(spark, tables_dir, table_path: str | None = None) -> DataFrame:
-    """Entries submitted more than once, written as a quarantine table."""
+    """Entries submitted more than once, written as a new quarantine table."""
     dupes = quality.duplicate_task_entries(Tables(spark, tables_dir).daily_tasks)
-    path = table_path or output_path(spark, "quarantine", "duplicate_task_entries")
-    dupes.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("task_id", "copies", "identical")
+    path = table_path or run_output_path(spark, "quarantine", "duplicate_task_entries")
+    write_table(dupes, path)
+    return read_back(spark, path, ["task_id", "copies", "identical"])
 
 
 def sla_version_conflicts(spark, tables_dir) -> DataFrame:
@@ -330,12 +330,12 @@ def ingest_daily_tasks(spark, tables_dir, table_path: str | None = None,
     t = Tables(spark, tables_dir)
     return curation.ingest_daily_tasks(
         spark, t.daily_tasks,
-        table_path or output_path(spark, "curated", "daily_tasks"),
-        quarantine_path or output_path(spark, "quarantine", "daily_tasks"))
+        table_path or run_output_path(spark, "curated", "daily_tasks"),
+        quarantine_path or run_output_path(spark, "quarantine", "daily_tasks"))
 
 
 def flatten_inspection_findings(spark, tables_dir, table_path: str | None = None) -> DataFrame:
     """Write one row per inspection finding and return the written table."""
     t = Tables(spark, tables_dir)
     return curation.flatten_inspection_findings(
-        spark, t.inspections, table_path or output_path(spark, "curated", "inspection_findings"))
+        spark, t.inspections, table_path or run_output_path(spark, "curated", "inspection_findings"))

@@ -7,8 +7,9 @@
   older ones and merging a batch twice changes nothing.
 * ``flatten_inspection_findings`` -- one row per feature finding.
 
-Every write replaces its target, so a rerun -- also after a run stopped
-midway -- produces the same table without duplicates.
+Every write creates a new table and refuses an existing path, so nothing
+written before is removed; a rerun into a new path -- also after a run
+stopped midway -- produces the same table without duplicates.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +27,30 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a job's output table below the shared folder."""
+    """A path for a job's output below the shared folder."""
     return os.path.join(shared_dir(spark), "fieldops", *parts)
 
 
+def run_output_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder for this run's output table below the shared folder.
+
+    Every run writes a fresh table next to earlier ones instead of replacing
+    them, so nothing written before is ever removed; a rerun -- also after a
+    run stopped midway -- produces an identical table in its own folder.
+    The name sorts by time, so the latest run is the last one listed.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return output_path(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Write ``df`` as a new Parquet table at ``path``; an existing path is an error.
 
-    The commit protocol publishes files only when the job succeeds, so an
-    interrupted run leaves the previous committed files or none, and a rerun
-    replaces whatever is there: running twice gives the same table.
+    The commit protocol publishes the files only when the job succeeds, so
+    an interrupted write leaves no partial table behind a ``_SUCCESS``
+    marker, and existing data is never replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

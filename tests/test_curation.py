@@ -6,6 +6,8 @@ The task rows are made up for the tests, some deliberately malformed.
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from fieldops.plans import curation
 from fieldops.sources.tables import Tables
 
@@ -40,12 +42,22 @@ def test_curate_tasks_quarantines_and_dedupes(spark):
 
 
 def test_ingest_twice_gives_the_same_table(spark, tmp_path):
+    tasks = _tasks(spark)
+    runs = []
+    for run in ("first", "second"):
+        paths = str(tmp_path / run / "tasks"), str(tmp_path / run / "quarantine")
+        runs.append(sorted(tuple(r) for r in curation.ingest_daily_tasks(spark, tasks, *paths).collect()))
+    assert runs[0] == runs[1] and len(runs[0]) == 3
+    assert (tmp_path / "first" / "tasks" / "date_worked=2024-01-04").is_dir()
+
+
+def test_writes_never_replace_an_existing_table(spark, tmp_path):
     tasks = _tasks(spark)
     paths = str(tmp_path / "tasks"), str(tmp_path / "quarantine")
-    first = sorted(tuple(r) for r in curation.ingest_daily_tasks(spark, tasks, *paths).collect())
-    second = sorted(tuple(r) for r in curation.ingest_daily_tasks(spark, tasks, *paths).collect())
-    assert first == second and len(first) == 3
-    assert (tmp_path / "tasks" / "date_worked=2024-01-04").is_dir()
+    curation.ingest_daily_tasks(spark, tasks, *paths)
+    with pytest.raises(Exception):
+        curation.ingest_daily_tasks(spark, tasks, *paths)
+    assert spark.read.parquet(paths[0]).count() == 3
 
 
 def test_merging_a_batch_twice_changes_nothing(spark):
