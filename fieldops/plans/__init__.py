@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference SQL statement."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have an expected-result SQL statement."""
     folder = resources.files("fieldops.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL statement of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL statement of job ``name``."""
     return (resources.files("fieldops.plans") / "sql" / f"{name}.sql").read_text()

@@ -16,7 +16,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract: Parquet writers differ on it.
+    # Nullability is not compared: Parquet writers differ on it.
     def strip(dt: T.DataType) -> str:
         if isinstance(dt, T.StructType):
             return "struct<" + ",".join(f"{f.name}:{strip(f.dataType)}" for f in dt.fields) + ">"

@@ -1,10 +1,10 @@
-"""Every job with a reference SQL statement agrees with it on the sf0.01 tables
+"""Every job with an expected-result SQL statement agrees with it on the sf0.01 tables
 and on the small tables full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
 from fieldops import jobs
-from fieldops.plans import reference_sql, reference_sql_names
+from fieldops.plans import expected_sql, expected_sql_names
 
 from compare import assert_same_rows, sort_key
 from conftest_shared import sf_dir
@@ -19,11 +19,11 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_matches_expected_sql(spark, name, scale):
     tables = sf_dir(scale)
     df = getattr(jobs, name)(spark, tables)
-    n = assert_same_rows(df, tables, reference_sql(name))
+    n = assert_same_rows(df, tables, expected_sql(name))
     if scale == "sf0.01":
         assert n > 0, f"{name} returned no rows"
     if name in ORDERED:
