@@ -162,6 +162,15 @@ def site_review_report_incl_withdrawn_later(spark, tables_dir, start=S, end=E) -
                                       start, end, include_withdrawn_later=True)
 
 
+def site_review_report_by_fiscal_year(spark, tables_dir, start=FACT_SPAN_START,
+                                      end=FACT_SPAN_END) -> DataFrame:
+    """The site review over the whole fact span with weeks keyed on
+    (fiscal_year, fiscal_week), so equal labels of different years stay apart."""
+    t = Tables(spark, tables_dir)
+    return service.site_review_report(t.calendar, t.properties, t.daily_tasks, t.sla_history,
+                                      start, end, year_unique_weeks=True)
+
+
 # --- pest control ---------------------------------------------------------------------------
 
 def _pest_inputs(t: Tables) -> tuple:

@@ -57,17 +57,20 @@ def calendar_weeks(calendar: DataFrame, start: date | None = None,
     )
 
 
-def fiscal_week_days(calendar: DataFrame, start: date, end: date) -> DataFrame:
-    """Selected days with the number of selected days sharing their fiscal label.
+def fiscal_week_days(calendar: DataFrame, start: date, end: date,
+                     by_year: bool = False) -> DataFrame:
+    """Selected days with the number of selected days sharing their fiscal week.
 
-    The label carries no year, so over a period longer than a year the same
-    label gathers days of several years.
+    By default a week is its label alone, so over a period longer than a
+    year the same label gathers days of several years; with ``by_year`` a
+    week is (fiscal_year, fiscal_week) and the output carries fiscal_year.
 
-    Columns: ref_date, fiscal_week, ndays.
+    Columns: ref_date, fiscal_week, [fiscal_year,] ndays.
     """
     days = period_days(calendar, start, end)
-    label = Window.partitionBy("fiscal_week")
+    keys = ["fiscal_year", "fiscal_week"] if by_year else ["fiscal_week"]
+    week = Window.partitionBy(*keys)
     return days.select(
-        "ref_date", "fiscal_week",
-        F.count("ref_date").over(label).cast("int").alias("ndays"),
+        "ref_date", "fiscal_week", *(["fiscal_year"] if by_year else []),
+        F.count("ref_date").over(week).cast("int").alias("ndays"),
     )

@@ -319,7 +319,7 @@ def _review_properties(properties: DataFrame, start: date, end: date,
 
 def property_day_spine(properties: DataFrame, calendar: DataFrame, start: date = DEFAULT_START,
                        end: date = DEFAULT_END, include_withdrawn_later: bool = False,
-                       with_desc: bool = False) -> DataFrame:
+                       with_desc: bool = False, year_unique_weeks: bool = False) -> DataFrame:
     """Every reviewed property paired with every calendar day of the period.
 
     ``ndays`` counts the period's days sharing the day's fiscal-week label;
@@ -327,23 +327,27 @@ def property_day_spine(properties: DataFrame, calendar: DataFrame, start: date =
     bounded broadcast table and each property expands to them with a
     generator and a hash join, so the cost is the size of the grid itself.
 
-    Columns: omppropid, district, borough, ref_date, fiscal_week, ndays.
+    Columns: omppropid, district, borough, ref_date, fiscal_week, ndays
+    (with ``year_unique_weeks``, fiscal_year before ndays, and weeks are
+    counted per fiscal year).
     """
     props = _review_properties(properties, start, end, include_withdrawn_later)
     extra = ["description"] if with_desc else []
-    days = bounded_broadcast(fiscal_week_days(calendar, start, end), period_length(start, end))
+    days = bounded_broadcast(fiscal_week_days(calendar, start, end, year_unique_weeks),
+                             period_length(start, end))
+    week_year = ["fiscal_year"] if year_unique_weeks else []
     grid = props.select(
         "omppropid", "district", F.substring("district", 1, 1).alias("borough"), *extra,
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("_day"))
     return (grid.join(days, grid["_day"] == days["ref_date"], "inner")
             .select("omppropid", "district", "borough", *extra, "ref_date", "fiscal_week",
-                    "ndays"))
+                    *week_year, "ndays"))
 
 
 def _spine_with_service(properties, calendar, daily_tasks, start, end, include_withdrawn_later,
-                        with_desc=False):
+                        with_desc=False, year_unique_weeks=False):
     spine = property_day_spine(properties, calendar, start, end, include_withdrawn_later,
-                               with_desc)
+                               with_desc, year_unique_weeks)
     service = daily_service(daily_tasks, start, end).select(
         F.col("omppropid").alias("_s_prop"), F.col("date_worked").alias("_s_day"),
         "nvisits", "visited", "hours", "crew_hours")
@@ -410,9 +414,10 @@ def prorated_target(calendar: DataFrame, properties: DataFrame, sla_history: Dat
 
 
 def _compliance(calendar, properties, daily_tasks, sla_history, start, end,
-                include_withdrawn_later, with_desc=False):
+                include_withdrawn_later, with_desc=False, year_unique_weeks=False):
     days = _spine_with_service(properties, calendar, daily_tasks, start, end,
-                               include_withdrawn_later, with_desc)
+                               include_withdrawn_later, with_desc, year_unique_weeks)
+    week_year = ["fiscal_year"] if year_unique_weeks else []
     versions = sla_history.select("unit_id", "sla_id", "sla_min_days", "effective_start_adj",
                                   "effective_end_adj")
     rows = effective_dated_join(days, versions, "omppropid", "unit_id", "ref_date",
@@ -421,17 +426,21 @@ def _compliance(calendar, properties, daily_tasks, sla_history, start, end,
     # Week totals are a partial aggregate joined back to the distinct
     # (week, level) rows, so no week's rows are gathered into one task.
     totals = rows.groupBy(F.col("omppropid").alias("_t_prop"),
-                          F.col("fiscal_week").alias("_t_week")).agg(
+                          F.col("fiscal_week").alias("_t_week"),
+                          *[F.col(c).alias(f"_t_{c}") for c in week_year]).agg(
         F.sum("nvisits").cast("bigint").alias("visits"),
         F.sum("visited").cast("bigint").alias("visit_days"),
         F.sum("hours").cast(SUM_HOURS).alias("hours"),
         F.sum("crew_hours").cast(SUM_HOURS).alias("crew_hours"))
     extra = ["description"] if with_desc else []
     levels = rows.select(
-        "omppropid", *extra, "district", "fiscal_week", "ndays", "sla_id",
+        "omppropid", *extra, "district", "fiscal_week", *week_year, "ndays", "sla_id",
         _target(F.col("ndays"), F.col("sla_min_days")).alias("target")).distinct()
-    joined = levels.join(totals, (levels["omppropid"] == totals["_t_prop"])
-                         & (levels["fiscal_week"] == totals["_t_week"]), "inner")
+    same_week = ((levels["omppropid"] == totals["_t_prop"])
+                 & (levels["fiscal_week"] == totals["_t_week"]))
+    for c in week_year:
+        same_week = same_week & (levels[c] == totals[f"_t_{c}"])
+    joined = levels.join(totals, same_week, "inner")
     return joined.select(
         "omppropid", *extra, "district", "fiscal_week", "ndays", "sla_id", "target",
         "visits", "visit_days", "hours", "crew_hours",
@@ -486,18 +495,21 @@ def task_day_sla_versions(daily_tasks: DataFrame, sla_history: DataFrame,
 def site_review_report(calendar: DataFrame, properties: DataFrame, daily_tasks: DataFrame,
                        sla_history: DataFrame, start: date = DEFAULT_START,
                        end: date = DEFAULT_END, include_withdrawn_later: bool = False,
-                       ordered: bool = True) -> DataFrame:
+                       ordered: bool = True, year_unique_weeks: bool = False) -> DataFrame:
     """Average weekly service per property and service level over a period.
 
     Weeks without a visit weigh the same as busy ones. Averages are exact
     decimals rounded half up to two places; ``ndays`` sums the weeks'
-    lengths. Sorted by omppropid.
+    lengths. Sorted by omppropid. A week is its fiscal label alone, as the
+    report has always counted it; ``year_unique_weeks`` keys weeks on
+    (fiscal_year, fiscal_week) so periods over a year do not merge them.
 
     Columns: omppropid, description, sla_id, district, ndays, avgvisits,
     avgvisitsunq, avghours, avgcrewhours.
     """
     weeks = _compliance(calendar, properties, daily_tasks, sla_history, start, end,
-                        include_withdrawn_later, with_desc=True)
+                        include_withdrawn_later, with_desc=True,
+                        year_unique_weeks=year_unique_weeks)
 
     def avg2(c: str) -> F.Column:
         return F.round(F.avg(F.col(c).cast(AVG_INPUT)), 2).cast(REPORT_DECIMAL)
