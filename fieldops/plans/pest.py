@@ -155,6 +155,33 @@ def _task_measures(sites: DataFrame, daily_tasks: DataFrame, start: date, end: d
                                  zero_when_idle)
 
 
+def task_split_from_totals(sites: DataFrame, totals: DataFrame,
+                          zero_when_idle: bool = False) -> DataFrame:
+    """Per site task measures from totals kept per site object id.
+
+    ``totals`` has one row per gisobjid with ntasks, ncleaning_visits,
+    ncleaning_days, ncleaning_hours, npacker_visits, npacker_days and
+    last_entry (as a stream of task entries maintains them). The site rules
+    are those of ``task_split_summary``: a site without a task in the period
+    reports one cleaning visit (0 with ``zero_when_idle``), other measures
+    are zero-filled and the last entry stays NULL.
+
+    Columns: omppropid, ncleaning_visits, ncleaning_days, ncleaning_hours,
+    npacker_visits, npacker_days, last_entry.
+    """
+    joined = sites.select("omppropid", "gisobjid").join(totals, "gisobjid", "left")
+    zero = F.lit(0)
+    return joined.select(
+        "omppropid",
+        F.when(F.coalesce(F.col("ntasks"), zero) == 0, F.lit(0 if zero_when_idle else 1))
+        .otherwise(F.coalesce(F.col("ncleaning_visits"), zero)).cast("int").alias("ncleaning_visits"),
+        F.coalesce(F.col("ncleaning_days"), zero).cast("int").alias("ncleaning_days"),
+        F.coalesce(F.col("ncleaning_hours"), zero).cast(SUM_HOURS).alias("ncleaning_hours"),
+        F.coalesce(F.col("npacker_visits"), zero).cast("int").alias("npacker_visits"),
+        F.coalesce(F.col("npacker_days"), zero).cast("int").alias("npacker_days"),
+        "last_entry")
+
+
 def task_split_summary(sites: DataFrame, daily_tasks: DataFrame, start: date = DEFAULT_START,
                        end: date = DEFAULT_END, zero_when_idle: bool = False) -> DataFrame:
     """Per site: cleaning and packer visits and days, cleaning crew hours, last entry.

@@ -2,9 +2,10 @@
 
 from fieldops.streaming.service_streams import (
     booked_labour_updates, current_table, daily_service_updates, read_booking_stream,
-    read_task_stream, start_update_log, weekly_visit_day_updates)
+    read_task_stream, site_task_updates, start_update_log, weekly_visit_day_updates)
 
 __all__ = [
     "booked_labour_updates", "current_table", "daily_service_updates", "read_booking_stream",
-    "read_task_stream", "start_update_log", "weekly_visit_day_updates",
+    "read_task_stream", "site_task_updates", "start_update_log",
+    "weekly_visit_day_updates",
 ]
