@@ -112,6 +112,19 @@ def borough_versions(sla_history: DataFrame, start: date, end: date,
         F.col("effective_start_adj"), F.col("effective_end_adj"), start, end))
 
 
+def _period_versions(sla_history: DataFrame, start: date, end: date) -> DataFrame:
+    """Versions that can be valid on a day of the period, for effective-dated joins.
+
+    A version touching no day of the period can never satisfy the join's
+    range test, so dropping it first changes no result; the filter reaches
+    the scan and keeps decades of history out of the join.
+    """
+    return (sla_history.filter(interval_touches(F.col("effective_start_adj"),
+                                                F.col("effective_end_adj"), start, end))
+            .select("unit_id", "sla_id", "sla_min_days", "effective_start_adj",
+                    "effective_end_adj"))
+
+
 def reportable_sla_versions(sla_history: DataFrame, start: date = DEFAULT_START,
                             end: date = DEFAULT_END,
                             borough: str | None = DEFAULT_BOROUGH) -> DataFrame:
@@ -404,8 +417,7 @@ def prorated_target(calendar: DataFrame, properties: DataFrame, sla_history: Dat
     Columns: omppropid, fiscal_week, sla_id, sla_min_days, ndays, target.
     """
     spine = property_day_spine(properties, calendar, start, end)
-    versions = sla_history.select("unit_id", "sla_id", "sla_min_days", "effective_start_adj",
-                                  "effective_end_adj")
+    versions = _period_versions(sla_history, start, end)
     joined = effective_dated_join(spine, versions, "omppropid", "unit_id", "ref_date",
                                   "effective_start_adj", "effective_end_adj", "inner")
     return (joined.select("omppropid", "fiscal_week", "sla_id", "sla_min_days", "ndays")
@@ -418,8 +430,7 @@ def _compliance(calendar, properties, daily_tasks, sla_history, start, end,
     days = _spine_with_service(properties, calendar, daily_tasks, start, end,
                                include_withdrawn_later, with_desc, year_unique_weeks)
     week_year = ["fiscal_year"] if year_unique_weeks else []
-    versions = sla_history.select("unit_id", "sla_id", "sla_min_days", "effective_start_adj",
-                                  "effective_end_adj")
+    versions = _period_versions(sla_history, start, end)
     rows = effective_dated_join(days, versions, "omppropid", "unit_id", "ref_date",
                                 "effective_start_adj", "effective_end_adj", "left")
     # A day covered by two versions counts twice in the week, as it always has.
@@ -484,8 +495,7 @@ def task_day_sla_versions(daily_tasks: DataFrame, sla_history: DataFrame,
     effective_start_adj.
     """
     service = daily_service(daily_tasks, start, end)
-    versions = sla_history.select("unit_id", "sla_id", "sla_min_days", "effective_start_adj",
-                                  "effective_end_adj")
+    versions = _period_versions(sla_history, start, end)
     return (effective_dated_join(service, versions, "omppropid", "unit_id", "date_worked",
                                  "effective_start_adj", "effective_end_adj", "left")
             .select("omppropid", "date_worked", "nvisits", "sla_id", "sla_min_days",
