@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -434,28 +434,23 @@ def _compliance(calendar, properties, daily_tasks, sla_history, start, end,
     rows = effective_dated_join(days, versions, "omppropid", "unit_id", "ref_date",
                                 "effective_start_adj", "effective_end_adj", "left")
     # A day covered by two versions counts twice in the week, as it always has.
-    # Week totals are a partial aggregate joined back to the distinct
-    # (week, level) rows, so no week's rows are gathered into one task.
-    totals = rows.groupBy(F.col("omppropid").alias("_t_prop"),
-                          F.col("fiscal_week").alias("_t_week"),
-                          *[F.col(c).alias(f"_t_{c}") for c in week_year]).agg(
-        F.sum("nvisits").cast("bigint").alias("visits"),
-        F.sum("visited").cast("bigint").alias("visit_days"),
-        F.sum("hours").cast(SUM_HOURS).alias("hours"),
-        F.sum("crew_hours").cast(SUM_HOURS).alias("crew_hours"))
+    # Each day-row belongs to exactly one (week, level), so one partial
+    # aggregate per level followed by a sum over the week's few level rows
+    # gives the week totals; the day grid is built and shuffled only once.
     extra = ["description"] if with_desc else []
-    levels = rows.select(
+    per_level = rows.groupBy(
         "omppropid", *extra, "district", "fiscal_week", *week_year, "ndays", "sla_id",
-        _target(F.col("ndays"), F.col("sla_min_days")).alias("target")).distinct()
-    same_week = ((levels["omppropid"] == totals["_t_prop"])
-                 & (levels["fiscal_week"] == totals["_t_week"]))
-    for c in week_year:
-        same_week = same_week & (levels[c] == totals[f"_t_{c}"])
-    joined = levels.join(totals, same_week, "inner")
-    return joined.select(
+        _target(F.col("ndays"), F.col("sla_min_days")).alias("target")).agg(
+        F.sum("nvisits").alias("_v"), F.sum("visited").alias("_d"),
+        F.sum("hours").alias("_h"), F.sum("crew_hours").alias("_c"))
+    week = Window.partitionBy("omppropid", "fiscal_week", *week_year)
+    return per_level.select(
         "omppropid", *extra, "district", "fiscal_week", "ndays", "sla_id", "target",
-        "visits", "visit_days", "hours", "crew_hours",
-        F.when(F.col("visit_days") == 0, F.lit(1)).otherwise(F.lit(0)).alias("idle"))
+        F.sum("_v").over(week).cast("bigint").alias("visits"),
+        F.sum("_d").over(week).cast("bigint").alias("visit_days"),
+        F.sum("_h").over(week).cast(SUM_HOURS).alias("hours"),
+        F.sum("_c").over(week).cast(SUM_HOURS).alias("crew_hours"),
+        F.when(F.sum("_d").over(week) == 0, F.lit(1)).otherwise(F.lit(0)).alias("idle"))
 
 
 def weekly_compliance(calendar: DataFrame, properties: DataFrame, daily_tasks: DataFrame,
