@@ -107,6 +107,13 @@ def district_weekly_sla_attainment(spark, tables_dir, start=S, end=E, borough=B)
                                                   t.properties, start, end, borough)
 
 
+def sla_shortfall_streaks(spark, tables_dir, start=S, end=E, borough=B) -> DataFrame:
+    """Runs of consecutive weeks a property of one borough stayed below its SLA target."""
+    t = Tables(spark, tables_dir)
+    return service.sla_shortfall_streaks(t.calendar, t.sla_history, t.daily_tasks, t.properties,
+                                         start, end, borough)
+
+
 # --- site review ----------------------------------------------------------------------------
 
 def eligible_properties(spark, tables_dir, start=S, end=E) -> DataFrame:

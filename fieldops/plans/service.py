@@ -302,6 +302,49 @@ def district_weekly_sla_attainment(calendar: DataFrame, sla_history: DataFrame,
         (F.sum("progress") / F.sum("scored")).alias("avg_progress"))
 
 
+def sla_shortfall_streaks(calendar: DataFrame, sla_history: DataFrame, daily_tasks: DataFrame,
+                          properties: DataFrame, start: date = DEFAULT_START,
+                          end: date = DEFAULT_END,
+                          borough: str | None = DEFAULT_BOROUGH) -> DataFrame:
+    """Runs of consecutive weeks in which a property stayed below its SLA target.
+
+    Built on the weekly SLA report's rows that have a week. A week of a
+    property and level is short when any of its rows is below 100 percent
+    (a NULL percentage is not). A short week continues the streak of the
+    short week that ended the day before; a week at target, or a week
+    without a report row, ends it. The two parts of a week split at New Year
+    are two weeks of one streak. Each property-level's weeks are bounded by
+    the period, so the window over them never gathers more than that.
+
+    Columns: Boro_Code, district, property_number, property_name, sla,
+    streak_start (first day of its first week), streak_end (last day of its
+    last week), weeks, min_progress.
+    """
+    week_ends = bounded_broadcast(
+        calendar_weeks(calendar, start, end).groupBy("week_start")
+        .agg(F.max("ref_date").alias("week_end")),
+        period_length(start, end))
+    keys = ["Boro_Code", "district", "property_number", "property_name", "sla"]
+    rows = weekly_sla_report(calendar, sla_history, daily_tasks, properties, start, end,
+                             borough, ordered=False).filter(F.col("week_start").isNotNull())
+    short = (rows.groupBy(*keys, "week_start")
+             .agg(F.max(F.coalesce(F.col("SLAProgress") < 100, F.lit(False))).alias("_short"),
+                  F.min("SLAProgress").alias("_worst"))
+             .filter(F.col("_short"))
+             .join(week_ends, "week_start"))
+    order = Window.partitionBy(*keys).orderBy("week_start")
+    follows = F.lag("week_end").over(order) == F.date_sub(F.col("week_start"), 1)
+    marked = short.withColumn("_head", F.when(follows, F.lit(0)).otherwise(F.lit(1)))
+    streaks = marked.withColumn(
+        "_streak", F.sum("_head").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (streaks.groupBy(*keys, "_streak")
+            .agg(F.min("week_start").alias("streak_start"),
+                 F.max("week_end").alias("streak_end"),
+                 F.count(F.lit(1)).cast("int").alias("weeks"),
+                 F.min("_worst").alias("min_progress"))
+            .drop("_streak"))
+
+
 # --- site review --------------------------------------------------------------------------
 
 def eligible_properties(properties: DataFrame, start: date = DEFAULT_START,
