@@ -294,6 +294,13 @@ def attribute_to_sites(spark, tables_dir, start=S, end=E) -> DataFrame:
                                    t.order_objects, t.sites, start, end)
 
 
+def rodent_inspection_response(spark, tables_dir, start=S, end=E) -> DataFrame:
+    """Days from each rodent-finding inspection of a programme site to its next baiting."""
+    t = Tables(spark, tables_dir)
+    return pest.rodent_inspection_response(t.sites, t.inspections, t.work_orders,
+                                           t.booked_hours, t.order_objects, start, end)
+
+
 def site_scorecard(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.site_scorecard(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 

@@ -22,13 +22,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldops.config import DEFAULT_END, DEFAULT_START
 from fieldops.functions.dates import (
-    check_period, date_in, day_of_timestamp_in, timestamp_between_midnights)
+    check_period, date_in, day_of_timestamp_in, midnight, timestamp_between_midnights)
 from fieldops.functions.text import (
     COMPLETED, FOOD, LITTER, ORDER_ENTITY, OVERFLOW, PEST, PIP, RODENT, WORK, bracket_count,
     code_key, contains_ci, equals_ignoring_case, flag, hole_count, ice_flag,
@@ -546,6 +546,67 @@ def attribute_to_sites(work_orders: DataFrame, booked_hours: DataFrame,
                             start, end, count_labour_once)
 
 
+def rodent_inspection_response(sites: DataFrame, inspections: DataFrame, work_orders: DataFrame,
+                               booked_hours: DataFrame, order_objects: DataFrame,
+                               start: date = DEFAULT_START, end: date = DEFAULT_END,
+                               activity: int = BAITING_ACTIVITY) -> DataFrame:
+    """Days from each rodent-finding inspection of a programme site to its next baiting.
+
+    Inspections are the completed ones of the period at programme sites
+    with at least one litter finding that mentions rodents (``nrodents``
+    counts those findings). Baiting is labour of ``activity`` booked on a
+    rodent work order that credits the site at the order's lowest hierarchy
+    level, as the scorecard credits it, from the period start on with no end,
+    so a response after the period still counts. The next baiting day is the
+    first on or after the inspection day; without one it and the delay are
+    NULL.
+
+    The as-of lookup runs over distinct (site, day) rows: a running minimum
+    over each site's days in descending order carries the next baiting day
+    back to every inspection day, so a site's window holds at most two rows
+    per calendar day however many bookings or inspections it has.
+
+    Columns: inspection_id, omppropid, inspection_day, nrodents,
+    first_baiting_day, days_to_baiting.
+    """
+    check_period(start, end)
+    litter = _litter_findings(F.col("findings"))
+    found = (_completed(inspections)
+             .filter(day_of_timestamp_in(F.col("inspection_date"), start, end))
+             .select("inspection_id", "omppropid",
+                     F.to_date("inspection_date").alias("inspection_day"),
+                     F.size(F.filter(litter, lambda f: contains_ci(f["findings"], RODENT)))
+                     .cast("int").alias("nrodents"))
+             .filter(F.col("nrodents") > 0)
+             .join(sites.select("omppropid"), "omppropid", "left_semi"))
+    orders = rodent_work_orders(work_orders).select(
+        "evt_code", code_key(F.col("evt_code")).alias("event"))
+    booked = (booked_hours.filter((F.col("boo_act") == F.lit(activity))
+                                  & (F.col("boo_date") >= midnight(start)))
+              .select("boo_event", F.to_date("boo_date").alias("day")).distinct())
+    order_days = booked.join(orders, booked["boo_event"] == orders["evt_code"], "inner")
+    site_days = (order_days.join(order_min_level_objects(order_objects, sites), "event", "inner")
+                 .select("omppropid", "day").distinct())
+    marks = (found.select("omppropid", F.col("inspection_day").alias("day"),
+                          F.lit(0).alias("_bait")).distinct()
+             .unionByName(site_days.withColumn("_bait", F.lit(1))))
+    # Descending days with a day's baiting before its inspection: the running
+    # minimum of baiting days so far is the first one on or after each day.
+    behind = (Window.partitionBy("omppropid")
+              .orderBy(F.col("day").desc(), F.col("_bait").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_bait = (marks.withColumn("_next", F.min(F.when(F.col("_bait") == 1, F.col("day")))
+                                  .over(behind))
+                 .filter(F.col("_bait") == 0)
+                 .select(F.col("omppropid").alias("_p"), F.col("day").alias("_d"), "_next"))
+    joined = found.join(next_bait, (found["omppropid"] == next_bait["_p"])
+                        & (found["inspection_day"] == next_bait["_d"]), "left")
+    return joined.select("inspection_id", "omppropid", "inspection_day", "nrodents",
+                         F.col("_next").alias("first_baiting_day"),
+                         F.datediff(F.col("_next"), F.col("inspection_day"))
+                         .alias("days_to_baiting"))
+
+
 # --- scorecard and report -----------------------------------------------------------------
 
 COUNT_MEASURES = ["ncleaning_visits", "ncleaning_days", "npacker_visits", "npacker_days",
