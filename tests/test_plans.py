@@ -10,7 +10,8 @@ from conftest_shared import sf_dir
 REPORTS = ["weekly_sla_report", "weekly_sla_all_boroughs", "site_review_report",
            "pest_control_report", "pest_control_report_corrected", "site_scorecard",
            "late_task_restatements", "approx_district_visit_days", "sla_version_conflicts",
-           "calendar_sla_full_join", "fiscal_week_totals", "attribute_to_sites"]
+           "calendar_sla_full_join", "fiscal_week_totals", "attribute_to_sites",
+           "sla_shortfall_streaks", "rodent_inspection_response"]
 
 
 def plan_text(df) -> str:
@@ -24,6 +25,12 @@ def test_plan_has_no_python_or_keyless_join(spark, name):
         assert bad not in plan, f"{name} plan uses {bad}"
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_plan_never_gathers_rows_into_one_partition(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    assert "SinglePartition" not in plan, f"{name} plan moves all rows to one partition"
+
+
 def test_period_filters_reach_the_scan(spark):
     plan = plan_text(jobs.weekly_sla_report(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(date_worked), GreaterThanOrEqual(date_worked,2023-12-27)" in plan
