@@ -78,28 +78,41 @@ def ingest_daily_tasks(spark: SparkSession, daily_tasks: DataFrame, table_path:
     return read_back(spark, table_path, CURATED_TASK_COLUMNS)
 
 
-def merge_task_batch(curated: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_task_batch(curated: DataFrame, batch: DataFrame,
+                     curated_is_unique: bool = False) -> DataFrame:
     """Upsert ``batch`` into ``curated`` by task id; the latest entry wins.
 
     Exact repeats collapse to one row, so merging the same batch again gives
-    the same table.
+    the same table. By default every row is regrouped by task id. With
+    ``curated_is_unique`` (one row per task id, as ``ingest_daily_tasks``
+    writes it) only the rows whose id occurs in the batch are regrouped; the
+    rest pass through an anti join on the batch's ids, which adaptive
+    execution broadcasts when they measure small, so the table itself is
+    neither shuffled nor sorted.
     """
     cols = curated.columns
-    return latest_per_task(curated.unionByName(batch.select(*cols)))
+    batch = batch.select(*cols)
+    if not curated_is_unique:
+        return latest_per_task(curated.unionByName(batch))
+    ids = batch.select("task_id").distinct()
+    untouched = curated.join(ids, "task_id", "left_anti").select(*cols)
+    touched = curated.join(ids, "task_id", "left_semi").select(*cols)
+    return untouched.unionByName(latest_per_task(touched.unionByName(batch)))
 
 
 def merge_into_table(spark: SparkSession, curated_path: str, batch: DataFrame,
-                     output_path: str) -> DataFrame:
+                     output_path: str, curated_is_unique: bool = False) -> DataFrame:
     """Merge ``batch`` into the table at ``curated_path``, writing ``output_path``.
 
     The merged table is written beside the old one rather than over the
     files being read, so a failure never leaves a half-merged table; readers
-    move to ``output_path`` once it is committed.
+    move to ``output_path`` once it is committed. Pass ``curated_is_unique``
+    for a table written by ``ingest_daily_tasks`` or by an earlier merge.
     """
     if curated_path.rstrip("/") == output_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new path")
     curated = spark.read.parquet(curated_path).select(*TASK_COLUMNS)
-    write_table(merge_task_batch(curated, batch), output_path)
+    write_table(merge_task_batch(curated, batch, curated_is_unique), output_path)
     return read_back(spark, output_path, TASK_COLUMNS)
 
 

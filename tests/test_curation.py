@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldops.plans import curation
 from fieldops.sources.tables import Tables
@@ -71,6 +72,28 @@ def test_merging_a_batch_twice_changes_nothing(spark):
     assert once.count() == tasks.select("task_id").distinct().count()
 
 
+def test_merge_into_a_unique_table_regroups_only_the_batch_ids(spark):
+    tasks = Tables(spark, sf_dir("sf0.001")).daily_tasks
+    cut = datetime(2024, 7, 1)
+    curated, _ = curation.curate_tasks(tasks.filter(tasks.entered_at < cut))
+    curated = curated.select(*tasks.columns)
+    # A re-sent entry: an existing task entered again later with other hours.
+    resent = (curated.orderBy("task_id").limit(3)
+              .withColumn("entered_at", F.col("entered_at") + F.expr("INTERVAL 400 DAYS"))
+              .withColumn("nhours", F.lit(2.25).cast("decimal(10,2)")))
+    batch = tasks.filter(tasks.entered_at >= cut).unionByName(resent)
+    full = curation.merge_task_batch(curated, batch)
+    narrow = curation.merge_task_batch(curated, batch, curated_is_unique=True)
+    rows = sorted(map(tuple, narrow.collect()))
+    assert rows == sorted(map(tuple, full.collect()))
+    assert len(rows) == len({r[0] for r in rows})
+    assert narrow.join(resent, ["task_id", "entered_at", "nhours"], "left_semi").count() == 3
+    again = curation.merge_task_batch(narrow, batch, curated_is_unique=True)
+    assert sorted(map(tuple, again.collect())) == rows
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+
+
 def test_flatten_findings_positions(spark):
     def f(feature):
         return {"feature": feature, "findings": None, "comments": None}
