@@ -13,16 +13,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and streaming checkpoints.
 
     This is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). A session without it falls back to
-    the warehouse folder ``spark.sql.warehouse.dir``, where Spark keeps its
-    managed tables; on a cluster both point at storage every executor can
-    reach.
+    ``SparkContext.setCheckpointDir``), storage every executor can reach. A
+    session without it is refused rather than given a default, because a
+    default such as the local warehouse folder would scatter a job's output
+    over the machines' own disks.
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getCheckpointDir()
     if not location:
-        location = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach; "
+                         "jobs write their tables and stream checkpoints below it")
     return location
 
 

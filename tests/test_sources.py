@@ -1,13 +1,14 @@
 """Reading sources with their declared schemas."""
 
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fieldops import jobs
-from fieldops.sources import SCHEMAS, SchemaMismatch, Tables, read_table
+from fieldops.sources import SCHEMAS, SchemaMismatch, Tables, read_table, shared_dir
 
 from conftest_shared import sf_dir
 
@@ -41,3 +42,11 @@ def test_extra_stored_columns_are_pruned(spark, tmp_path):
     path = str(tmp_path / "extra")
     Tables(spark, sf_dir("sf0.001")).sites.withColumn("note", F.lit("x")).write.parquet(path)
     assert read_table(spark, path, "sites").columns == SCHEMAS["sites"].fieldNames()
+
+
+def test_jobs_refuse_a_session_without_a_shared_folder():
+    # A stand-in session object that names no checkpoint folder anywhere.
+    bare = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default),
+                           sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(bare)
