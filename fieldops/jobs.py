@@ -301,6 +301,14 @@ def rodent_inspection_response(spark, tables_dir, start=S, end=E) -> DataFrame:
                                            t.booked_hours, t.order_objects, start, end)
 
 
+def site_monthly_activity(spark, tables_dir, start=FACT_SPAN_START,
+                          end=FACT_SPAN_END) -> DataFrame:
+    """Month-by-month programme activity per site over the whole fact span."""
+    t = Tables(spark, tables_dir)
+    return pest.site_monthly_activity(t.sites, t.daily_tasks, t.inspections, t.work_orders,
+                                      t.booked_hours, t.order_objects, start, end)
+
+
 def site_scorecard(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.site_scorecard(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 

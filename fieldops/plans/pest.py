@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldops.config import DEFAULT_END, DEFAULT_START
+from fieldops.config import DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
 from fieldops.functions.dates import (
-    check_period, date_in, day_of_timestamp_in, midnight, timestamp_between_midnights)
+    check_period, date_in, day_of_timestamp_in, first_of_month, midnight,
+    timestamp_between_midnights)
 from fieldops.functions.text import (
     COMPLETED, FOOD, LITTER, ORDER_ENTITY, OVERFLOW, PEST, PIP, RODENT, WORK, bracket_count,
     code_key, contains_ci, equals_ignoring_case, flag, hole_count, ice_flag,
@@ -607,6 +608,72 @@ def rodent_inspection_response(sites: DataFrame, inspections: DataFrame, work_or
                          .alias("days_to_baiting"))
 
 
+def site_monthly_activity(sites: DataFrame, daily_tasks: DataFrame, inspections: DataFrame,
+                          work_orders: DataFrame, booked_hours: DataFrame,
+                          order_objects: DataFrame, start: date = FACT_SPAN_START,
+                          end: date = FACT_SPAN_END,
+                          activity: int = BAITING_ACTIVITY) -> DataFrame:
+    """Month-by-month programme activity per site, for trend reports.
+
+    For every programme site and every calendar month touching the span
+    (only days inside it count): work visits split into cleaning and packer
+    by route, distinct days with work, distinct days with a completed
+    inspection and the rodent litter findings of those inspections, and
+    distinct days with ``activity`` labour on rodent work orders credited to
+    the site at the order's lowest level. Tasks attach by the site's object
+    id, inspections by its property id. Months without activity report
+    zeros; unlike the scorecard, an idle month has no cleaning visit and
+    labour is not multiplied by comments.
+
+    Each fact table is reduced to one row per (key, month) before it meets
+    the grid of sites and months, whose size is sites times months.
+
+    Columns: omppropid, month, ncleaning_visits, npacker_visits, nwork_days,
+    ninspection_days, nrodents, nbaiting_days.
+    """
+    check_period(start, end)
+    work = daily_tasks.filter(date_in(F.col("date_worked"), start, end)
+                              & equals_ignoring_case(F.col("activity"), WORK)
+                              & F.col("gisobjid").isNotNull())
+    packer = is_packer(F.col("route_name"))
+    work_days = (work.groupBy("gisobjid", "date_worked")
+                 .agg(F.count(F.when(~packer, F.lit(1))).alias("_c"),
+                      F.count(F.when(packer, F.lit(1))).alias("_p")))
+    tasks = (work_days.groupBy("gisobjid", first_of_month(F.col("date_worked")).alias("month"))
+             .agg(F.sum("_c").alias("_c"), F.sum("_p").alias("_p"),
+                  F.count(F.lit(1)).alias("_d")))
+    litter = _litter_findings(F.col("findings"))
+    inspection_days = (_completed(inspections)
+                       .filter(day_of_timestamp_in(F.col("inspection_date"), start, end))
+                       .groupBy("omppropid", F.to_date("inspection_date").alias("day"))
+                       .agg(F.sum(F.size(F.filter(litter, lambda f: contains_ci(
+                           f["findings"], RODENT)))).alias("_r")))
+    inspected = (inspection_days.groupBy("omppropid", first_of_month(F.col("day")).alias("month"))
+                 .agg(F.count(F.lit(1)).alias("_i"), F.sum("_r").alias("_r")))
+    orders = rodent_work_orders(work_orders).select(
+        "evt_code", code_key(F.col("evt_code")).alias("event"))
+    booked = (booked_hours.filter((F.col("boo_act") == F.lit(activity))
+                                  & day_of_timestamp_in(F.col("boo_date"), start, end))
+              .select("boo_event", F.to_date("boo_date").alias("day")).distinct())
+    order_days = booked.join(orders, booked["boo_event"] == orders["evt_code"], "inner")
+    baited = (order_days.join(order_min_level_objects(order_objects, sites), "event", "inner")
+              .select("omppropid", "day").distinct()
+              .groupBy("omppropid", first_of_month(F.col("day")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("_b")))
+    months = F.sequence(F.lit(date(start.year, start.month, 1)),
+                        F.lit(date(end.year, end.month, 1)), F.expr("INTERVAL 1 MONTH"))
+    grid = sites.select("omppropid", "gisobjid", F.explode(months).alias("month"))
+    joined = (grid.join(tasks, ["gisobjid", "month"], "left")
+              .join(inspected, ["omppropid", "month"], "left")
+              .join(baited, ["omppropid", "month"], "left"))
+    zero = F.lit(0)
+    return joined.select(
+        "omppropid", "month",
+        *[F.coalesce(F.col(c), zero).cast("int").alias(name) for c, name in [
+            ("_c", "ncleaning_visits"), ("_p", "npacker_visits"), ("_d", "nwork_days"),
+            ("_i", "ninspection_days"), ("_r", "nrodents"), ("_b", "nbaiting_days")]])
+
+
 # --- scorecard and report -----------------------------------------------------------------
 
 COUNT_MEASURES = ["ncleaning_visits", "ncleaning_days", "npacker_visits", "npacker_days",
