@@ -353,6 +353,12 @@ def approx_district_visit_days(spark, tables_dir) -> DataFrame:
     return quality.approx_district_visit_days(t.daily_tasks, t.properties)
 
 
+def unregistered_task_properties(spark, tables_dir) -> DataFrame:
+    """Property ids in the work log that the property register lacks."""
+    t = Tables(spark, tables_dir)
+    return quality.unregistered_task_properties(t.daily_tasks, t.properties)
+
+
 # --- curation -------------------------------------------------------------------------------
 
 def ingest_daily_tasks(spark, tables_dir, table_path: str | None = None,

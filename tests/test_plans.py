@@ -11,7 +11,8 @@ REPORTS = ["weekly_sla_report", "weekly_sla_all_boroughs", "site_review_report",
            "pest_control_report", "pest_control_report_corrected", "site_scorecard",
            "late_task_restatements", "approx_district_visit_days", "sla_version_conflicts",
            "calendar_sla_full_join", "fiscal_week_totals", "attribute_to_sites",
-           "sla_shortfall_streaks", "rodent_inspection_response", "site_monthly_activity"]
+           "sla_shortfall_streaks", "rodent_inspection_response", "site_monthly_activity",
+           "unregistered_task_properties"]
 
 
 def plan_text(df) -> str:
