@@ -39,3 +39,10 @@ def test_period_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<omppropid:string,inspection_date:timestamp_ntz,inspection_status:string" in plan
     plan = plan_text(jobs.booked_labour(spark, sf_dir("sf0.001")))
     assert "GreaterThanOrEqual(boo_date,2023-12-27T00:00)" in plan
+
+
+@pytest.mark.parametrize("name", ["site_review_report", "weekly_compliance",
+                                  "site_review_report_by_fiscal_year"])
+def test_site_review_builds_its_day_grid_once(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    assert plan.count("Generate explode") == 1, f"{name} builds the property-day grid more than once"
