@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.components import connected_components
@@ -32,6 +32,7 @@ from fieldops.llm.staging import broadcast_if_small, stage
 
 BAND_GROWTH = 1.3           # sizes of one band: from s to about 1.3 s
 BITMAP_WORDS = 8            # 512 parity bits per set
+LONG_SET = 1000             # sets from this size also have a bitmap that grows with them
 WORDS_AT_ONCE = 1_000_000   # words hashed together, which bounds a task's memory
 BROADCAST_IDS = 1_000_000   # candidate ids sent to every executor at most (8 MB)
 
@@ -146,6 +147,15 @@ def signatures(values: np.ndarray, sizes: np.ndarray,
     return _mixed(_mixed(rest) + tag * _GOLDEN)[keep] >> np.uint64(16), who[job][keep]
 
 
+def _long_bitmap(values: np.ndarray) -> list[int] | None:
+    """Parity bits of a long set: as many as the greatest power of two up to its size."""
+    if len(values) < LONG_SET:
+        return None
+    width = 1 << (len(values).bit_length() - 1)
+    odd = np.bincount((values % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _slices(lengths: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive runs of rows of about ``most`` units of length each."""
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // most)) + 1
@@ -170,10 +180,12 @@ def _described(threshold: Threshold):
                 who = np.repeat(np.arange(len(sizes)), sizes)
                 sums = np.zeros((2, len(sizes)), np.uint64)
                 bits = np.zeros((len(sizes), BITMAP_WORDS), np.int64)
+                begins = np.cumsum(sizes) - sizes
+                wide = [_long_bitmap(values[b:b + n]) for b, n in zip(begins.tolist(), sizes.tolist())]
                 cuts = np.zeros(len(sizes) + 1, np.int64)
                 found = np.empty(0, np.uint64)
                 if len(full):
-                    heads = (np.cumsum(sizes) - sizes)[full]
+                    heads = begins[full]
                     sums[0, full] = np.add.reduceat(_mixed(values), heads)
                     sums[1, full] = np.add.reduceat(_mixed(values * _GOLDEN), heads)
                     width = 64 * BITMAP_WORDS
@@ -186,10 +198,10 @@ def _described(threshold: Threshold):
                     cuts[1:] = np.cumsum(np.bincount(full[of], minlength=len(sizes)))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums),
-                     *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITMAP_WORDS)),
+                     *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITMAP_WORDS)), pa.array(wide, pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found.view(np.int64)))],
                     names=["doc_id", "n_shingles", "sum1", "sum2",
-                           *(f"bits{i}" for i in range(BITMAP_WORDS)), "signatures"])
+                           *(f"bits{i}" for i in range(BITMAP_WORDS)), "wide", "signatures"])
     return run
 
 
@@ -214,12 +226,27 @@ def _compared(threshold: Threshold):
     return run
 
 
-def _possible(left: str, right: str, threshold: Threshold):
-    """Whether two described sets can be similar, by their sizes and parity bitmaps."""
-    differ = sum((F.bit_count(F.col(f"{left}.bits{i}").bitwiseXOR(F.col(f"{right}.bits{i}")))
-                  for i in range(BITMAP_WORDS)), F.lit(0))
-    sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-    return differ * (100 + threshold.percent) <= sizes * (100 - threshold.percent)
+def _possible(left: str, right: str, threshold: Threshold) -> Column:
+    """Whether two described sets can be similar, by their sizes and parity bitmaps.
+
+    Bits differ in at most as many places as the sets have different elements.
+    Long sets whose short bitmaps do not rule them out compare their long ones;
+    the wider of two is folded, as the bits of a width hold those of its half.
+    """
+    most = ((F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles"))
+            * (100 - threshold.percent) / (100 + threshold.percent))
+    differ = lambda a, b: F.bit_count(a.bitwiseXOR(b)).cast("long")
+    short = sum((differ(F.col(f"{left}.bits{i}"), F.col(f"{right}.bits{i}")) for i in range(BITMAP_WORDS)), F.lit(0))
+    x, y = F.col(f"{left}.wide"), F.col(f"{right}.wide")
+
+    def narrowed(bits: Column, other: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(other), F.zip_with(
+            F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda a, b: a.bitwiseXOR(b))).otherwise(bits)
+
+    long = F.aggregate(F.zip_with(narrowed(x, y), narrowed(y, x), differ), F.lit(0).cast("long"),
+                       lambda total, n: total + n)
+    return (short <= most) & (x.isNull() | y.isNull() | (long <= most))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
@@ -246,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: Threshold = Threshold()) -
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = ("doc_id long, n_shingles long, sum1 long, sum2 long, "
-              + "".join(f"bits{i} long, " for i in range(BITMAP_WORDS)) + "signatures array<long>")
+              + "".join(f"bits{i} long, " for i in range(BITMAP_WORDS)) + "wide array<long>, signatures array<long>")
     sets = stage(texts.mapInArrow(_described(threshold), schema), "ngram-sets")
     known = sets.filter("doc_id IS NOT NULL AND n_shingles > 0").drop("signatures")
 
