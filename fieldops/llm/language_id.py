@@ -158,10 +158,13 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, pieces: i
     stretches at hashed places of its whole text. Rows without a language, text
     or id teach nothing; with none left there is no model.
     """
-    ranked = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select(
-        F.col("doc_id").alias("picked"), "lang",
-        F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("place"))
-    picked = ranked.filter(F.col("place") <= per_language).select("picked").distinct()
+    named = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("picked"), "lang", F.xxhash64("doc_id").alias("draw"))
+    # Rank only the lowest draws, about four times as many as needed, however large a language is.
+    low = named.join(named.groupBy("lang").count(), "lang").filter(
+        F.pmod("draw", F.lit(1 << 40)) / float(1 << 40) * F.col("count") <= 4 * per_language)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("draw", F.lit(1 << 40)), "picked"))
+    picked = low.withColumn("place", place).filter(F.col("place") <= per_language).select("picked").distinct()
     start = lambda i: (1 + F.pmod(F.xxhash64("doc_id", F.lit(i)),
                                   F.greatest(F.length("text") - SEGMENT, F.lit(1)))).cast("int")
     sample = (labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")

@@ -283,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: Threshold = Threshold()) -
               .filter("first < last"))
     copy_links = (known.join(copies, ["sum1", "sum2", "n_shingles"])
                   .filter("doc_id > first").select(F.col("doc_id").alias("b"), F.col("first").alias("a")))
-    copy_links = stage(copy_links.distinct(), "copies")
+    copy_links = stage(copy_links, "copies")
 
     by_signature = Window.partitionBy("signature")
     shared = stage(
