@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldops.llm.staging import stage
+
 SEGMENT = 64                # bytes that the network reads in one go
 BYTES_AT_ONCE = 1 << 19     # of texts scored together, which bounds a task's memory
 UNDETERMINED = "und"
@@ -161,7 +163,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, pieces: i
     named = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").alias("picked"), "lang", F.xxhash64("doc_id").alias("draw"))
     # Rank only the lowest draws, about four times as many as needed, however large a language is.
-    low = named.join(named.groupBy("lang").count(), "lang").filter(
+    low = named.join(stage(named.groupBy("lang").count(), "language-counts"), "lang").filter(
         F.pmod("draw", F.lit(1 << 40)) / float(1 << 40) * F.col("count") <= 4 * per_language)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("draw", F.lit(1 << 40)), "picked"))
     picked = low.withColumn("place", place).filter(F.col("place") <= per_language).select("picked").distinct()

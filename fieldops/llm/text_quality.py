@@ -108,8 +108,11 @@ def judge_quality(docs: DataFrame, carry: list[str],
     counted = measured.withColumns({"chars": F.array(*chars), "known": known, "base_failed": failed})
 
     total = lambda column, n: F.array(*(F.sum(F.get(F.col(column), F.lit(i))) for i in range(n)))
-    normal = (counted.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("of"))
-              .agg(total("chars", CHAR_BINS).alias("normal_chars"), total("known", WORD_BINS).alias("normal_known")))
+    # Written out, its size is known, so the join need not shuffle the texts by language.
+    normal = stage(
+        counted.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("of"))
+        .agg(total("chars", CHAR_BINS).alias("normal_chars"), total("known", WORD_BINS).alias("normal_known")),
+        "language-references")
     compared = counted.join(normal, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "char_distance": js_distance(F.col("chars"), F.col("normal_chars")),
         "word_distance": F.when(F.col("n_words") >= MIN_WORDS_COMPARED,
