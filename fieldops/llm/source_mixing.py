@@ -8,7 +8,9 @@ size is fixed rather than left to chance.
 
 No source is sorted as a whole: ranks fall into about as many bins as the
 square root of its number of documents, bin totals find the one bin in which
-the sample ends, and only that bin is put in order.
+the sample ends, and only that bin is put in order. Documents too long for the
+room left are passed over, and the search goes on behind that bin, so that a few
+very long documents do not keep a source away from its target.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.staging import stage
-from fieldops.llm.words import word_count
+from fieldops.llm.words import bound, word_count
+
+ROUNDS = 4      # searches for documents that fill the room left
+PICKS = "array<struct<after:long, limit:double, last_bin:long, fit:double, last:struct<size:long, doc_id:long>>>"
 
 
 def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
@@ -66,47 +71,62 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
     plan = stage(
         source_targets(sources, share, most).withColumn("rate", rate)
         .withColumn("whole", F.floor("rate"))
-        .withColumns({"inclusion": F.col("rate") - F.col("whole"),
-                      "need": F.col("target") - F.col("whole") * F.col("source_size"),
-                      "bins": F.ceil(F.sqrt("documents"))}), "mix-sources")
+        .withColumns({"inclusion": F.col("rate") - F.col("whole"), "bins": F.ceil(F.sqrt("documents")),
+                      "room": F.col("target") - F.col("whole") * F.col("source_size"),
+                      "after": F.lit(-1).cast("long"), "picks": F.array().cast(PICKS), "seed": F.lit(seed)})
+        .drop("rate", "documents", "weight"), "mix-plan")
+    for _ in range(ROUNDS):
+        plan = _filled(sized, plan, seed)
+    return plan
+
+
+def _bin(rank: Column, bins: Column) -> Column:
+    return F.floor(rank * bins)
+
 
+def _filled(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """The plan with one more pick per source: documents in rank order that fit into the room left."""
     ranked = (sized.withColumnRenamed("source", "from")
-              .join(plan.filter("inclusion > 0"), F.col("from").eqNullSafe(F.col("source")))
-              .withColumn("rank", _rank(F.col("inclusion"), seed))
-              .withColumn("bin", F.floor(F.col("rank") * F.col("bins")))
-              .select("source", "doc_id", "size", "need", "rank", "bin"))
-    totals = ranked.groupBy("source", "bin", "need").agg(F.sum("size").alias("words"))
+              .join(plan.filter("inclusion > 0 AND room >= 1"), F.col("from").eqNullSafe(F.col("source")))
+              .withColumn("bin", _bin(_rank(F.col("inclusion"), seed), F.col("bins")))
+              .filter("bin > after AND size <= room")
+              .select("source", "doc_id", "size", "room", "bin"))
     so_far = Window.partitionBy("source").orderBy("bin")
-    last = (totals.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
-            .filter("before <= need")
-            .groupBy(F.col("source").alias("in"))
-            .agg(F.max("bin").alias("last_bin"), F.max("before").alias("before")))
-    # In the last bin the largest documents that still fit come first, so that a small one ends the sample.
+    last = (ranked.groupBy("source", "bin", "room").agg(F.sum("size").alias("words"))
+            .withColumn("before", F.sum("words").over(so_far) - F.col("words"))
+            .filter("before <= room")
+            .groupBy(F.col("source").alias("in")).agg(F.max("bin").alias("last_bin"), F.max("before").alias("before")))
+    # In the last bin the largest documents that fit come first, so that small ones end the sample.
     in_order = Window.partitionBy("source").orderBy(F.desc("size"), "doc_id")
+    picked = F.col("total") <= F.col("fit")
     ends = (ranked.join(last, F.col("source").eqNullSafe(F.col("in")) & (F.col("bin") == F.col("last_bin")))
-            .withColumn("room", F.col("need") - F.col("before"))
-            .withColumn("middle", F.sum(F.when(F.col("size") <= F.col("room"), F.col("size")).otherwise(0))
-                        .over(in_order) - F.col("size") / 2)
-            .groupBy(F.col("source").alias("in"), "last_bin", "room")
-            .agg(F.max(F.when((F.col("size") <= F.col("room")) & (F.col("middle") <= F.col("room")),
-                              F.struct((-F.col("size")).alias("size"), "doc_id"))).alias("last")))
-    return stage(plan.join(ends, F.col("source").eqNullSafe(F.col("in")), "left")
-                 .select("source", "source_size", "target", "whole", "inclusion", "bins", "last_bin", "room", "last")
-                 .withColumn("seed", F.lit(seed)), "mix-plan")
+            .withColumn("fit", F.col("room") - F.col("before"))
+            .withColumn("total", F.sum(F.when(F.col("size") <= F.col("fit"), F.col("size"))).over(in_order))
+            .groupBy(F.col("source").alias("in"), "last_bin", "fit")
+            .agg(F.max(F.when((F.col("size") <= F.col("fit")) & picked,
+                              F.struct((-F.col("size")).alias("size"), "doc_id"))).alias("last"),
+                 F.coalesce(F.max(F.when(picked, F.col("total"))), F.lit(0)).alias("taken")))
+    pick = F.struct("after", F.col("room").alias("limit"), "last_bin", "fit", "last")
+    found = F.col("last_bin").isNotNull()
+    return stage(
+        plan.join(ends, F.col("source").eqNullSafe(F.col("in")), "left")
+        .withColumn("picks", F.when(found, F.concat("picks", F.array(pick).cast(PICKS))).otherwise(F.col("picks")))
+        .withColumn("room", F.when(found, F.col("fit") - F.col("taken")).otherwise(F.lit(0.0)))
+        .withColumn("after", F.coalesce("last_bin", "after")).select(plan.columns), "mix-plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, size: Column) -> DataFrame:
     """Add the plan's source row (``mix``) and how often it takes each document (``copies``)."""
-    mix = plan.select(F.struct("*").alias("mix"))
     found = plan.first()
-    rank = _rank(F.col("mix.inclusion"), found["seed"] if found else 0)
-    bin_ = F.floor(rank * F.col("mix.bins"))
-    extra = (F.col("mix.inclusion") > 0) & (
-        (bin_ < F.col("mix.last_bin"))
-        | (bin_ == F.col("mix.last_bin")) & (size <= F.col("mix.room"))
-        & (F.struct((-size).alias("size"), F.col("doc_id")) <= F.col("mix.last")))
-    return (docs.join(mix, docs["source"].eqNullSafe(F.col("mix.source")))
-            .withColumn("copies", F.col("mix.whole") + F.coalesce(extra, F.lit(False)).cast("long")))
+    bin_ = _bin(_rank(F.col("mix.inclusion"), found["seed"] if found else 0), F.col("mix.bins"))
+    mine = F.struct((-size).alias("size"), F.col("doc_id"))
+    extra = bound(F.struct(bin_.alias("bin"), size.alias("size"), mine.alias("key")), lambda d: F.exists(
+        F.col("mix.picks"), lambda p: (d["bin"] > p["after"]) & (d["size"] <= p["limit"]) & (
+            (d["bin"] < p["last_bin"]) | (d["bin"] == p["last_bin"]) & (d["size"] <= p["fit"])
+            & F.coalesce(d["key"] <= p["last"], F.lit(False)))))
+    return (docs.join(plan.select(F.struct("*").alias("mix")), docs["source"].eqNullSafe(F.col("mix.source")))
+            .withColumn("copies", F.col("mix.whole") + F.when(F.col("mix.inclusion") > 0, extra)
+                        .otherwise(F.lit(False)).cast("long")))
 
 
 def sizes(docs: DataFrame) -> DataFrame:

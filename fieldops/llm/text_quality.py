@@ -76,7 +76,8 @@ def js_distance(p: Column, q: Column) -> Column:
         total > 0, F.transform(h, lambda x: x / total)))
     part = lambda x, y: F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
     terms = F.zip_with(share(p), share(q), lambda x, y: (part(x, y) + part(y, x)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x), F.lit(0.0)))
+    return bound(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x),
+                 lambda d: F.sqrt(F.when(d < 0, 0.0).otherwise(d)))      # rounding can fall below 0
 
 
 def judge_quality(docs: DataFrame, carry: list[str],

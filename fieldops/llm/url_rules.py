@@ -106,7 +106,7 @@ def url_judge(spark: SparkSession, rules: dict[str, str]):
 
     ``rules`` maps rules to ``allow`` or ``block``. A rule fits its host and all
     subdomains if the url's path starts with the rule's path; the longest rule that
-    fits decides. A url that fits none is not listed: its rule is NULL and it is
+    fits decides, of equally long ones that with the longer host. A url that fits none is not listed: its rule is NULL and it is
     allowed.
     """
     wrong = [r for r, verdict in rules.items() if "/" not in r or verdict not in ("allow", "block")]
@@ -123,9 +123,10 @@ def url_judge(spark: SparkSession, rules: dict[str, str]):
     out.close()
     context.addFile(path)
 
+    @F.pandas_udf("rule string, verdict string")
     def judge(urls: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         listed = RuleFile(SparkFiles.get(name))
         for hosts, paths in urls:
             yield listed.judge(hosts, paths)
 
-    return F.pandas_udf(judge, "rule string, verdict string", F.PandasUDFType.SCALAR_ITER)
+    return judge
