@@ -32,16 +32,36 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "fieldops", *parts)
 
 
-def run_output_path(spark: SparkSession, *parts: str) -> str:
+def new_run() -> str:
+    """A name for one run of a job, shared by all tables it writes. Names sort by time."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_output_path(spark: SparkSession, *parts: str, run: str | None = None) -> str:
     """A new folder for this run's output table below the shared folder.
 
     Every run writes a fresh table next to earlier ones instead of replacing
     them, so nothing written before is ever removed; a rerun -- also after a
     run stopped midway -- produces an identical table in its own folder.
-    The name sorts by time, so the latest run is the last one listed.
+    ``latest_run`` finds the newest finished one.
     """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return output_path(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+    return output_path(spark, *parts, run or new_run())
+
+
+def latest_run(spark: SparkSession, *tables: tuple[str, ...]) -> str | None:
+    """The newest run that finished writing all ``tables``, or None.
+
+    A table is named by its parts, as for ``run_output_path``. A run stopped
+    midway lacks a success marker and is passed over.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    finished = []
+    for parts in tables:
+        folder = jvm.org.apache.hadoop.fs.Path(output_path(spark, *parts))
+        found = folder.getFileSystem(conf).globStatus(jvm.org.apache.hadoop.fs.Path(folder, "run-*/_SUCCESS"))
+        finished.append({f.getPath().getParent().getName() for f in found or []})
+    return max(set.intersection(*finished), default=None)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

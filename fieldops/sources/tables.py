@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import types as T
 from fieldops.sources.schemas import SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types it is declared with."""
 
@@ -54,6 +58,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(path), declared, name)
 
 
+def check_every_file(spark: SparkSession, path: str, name: str) -> None:
+    """Hold each file of a table to the declared schema, whichever file Spark takes the table's from.
+
+    Reads every file's footer, some at a time, so it suits a check before a
+    load rather than every read.
+    """
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file), SCHEMAS[name], f"{name}, file {file}")
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.parquet(path).inputFiles()))
+
+
 class Tables:
     """The source tables stored as ``<root>/<name>.parquet``.
 

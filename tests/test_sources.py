@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldops import jobs
 from fieldops.sources import SCHEMAS, SchemaMismatch, Tables, read_table, shared_dir
+from fieldops.sources.storage import latest_run, new_run, run_output_path, write_table
+from fieldops.sources.tables import check_every_file
 
 from conftest_shared import sf_dir
 
@@ -50,3 +52,30 @@ def test_jobs_refuse_a_session_without_a_shared_folder():
                            sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(bare)
+
+
+@pytest.mark.parametrize("good_first", [True, False])
+@pytest.mark.parametrize("drift", ["sla_missing", "gisobjid_as_text"])
+def test_a_single_drifted_file_is_refused(spark, tmp_path, drift, good_first):
+    sites = Tables(spark, sf_dir("sf0.001")).sites
+    bad = sites.drop("sla") if drift == "sla_missing" else sites.withColumn("gisobjid", sites.gisobjid.cast("string"))
+    folder = tmp_path / "sites.parquet"
+    folder.mkdir()
+    for i, df in enumerate([sites, bad] if good_first else [bad, sites]):
+        df.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        next((tmp_path / f"part{i}").glob("*.parquet")).rename(folder / f"part-{i}.parquet")
+    with pytest.raises(SchemaMismatch):
+        check_every_file(spark, str(folder), "sites")
+
+
+def test_latest_run_passes_over_unfinished_ones(spark):
+    folder = f"test-{new_run()}"
+    tables = [(folder, "curated"), (folder, "quarantine")]
+    assert latest_run(spark, *tables) is None
+    runs = [f"run-{i}" for i in range(3)]
+    for run in runs[:2]:
+        for table in tables:
+            write_table(spark.range(3), run_output_path(spark, *table, run=run))
+    write_table(spark.range(3), run_output_path(spark, *tables[0], run=runs[2]))    # stopped before its quarantine
+    assert latest_run(spark, *tables) == "run-1"
+    assert latest_run(spark, tables[0]) == "run-2"
