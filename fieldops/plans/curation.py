@@ -50,6 +50,12 @@ def latest_per_task(tasks: DataFrame) -> DataFrame:
             .select(*cols))
 
 
+def with_normal_activity(tasks: DataFrame) -> DataFrame:
+    """Tasks as the curated table holds them, with ``activity_norm``."""
+    normal = F.lower(strip_whitespace(F.col("activity")))
+    return tasks.withColumn("activity_norm", normal).select(*CURATED_TASK_COLUMNS)
+
+
 def curate_tasks(daily_tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw task rows into (curated, quarantined).
 
@@ -60,8 +66,7 @@ def curate_tasks(daily_tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = is_malformed_task()
     quarantine = daily_tasks.filter(bad)
     good = latest_per_task(daily_tasks.filter(~bad))
-    curated = good.withColumn("activity_norm", F.lower(strip_whitespace(F.col("activity"))))
-    return curated.select(*CURATED_TASK_COLUMNS), quarantine.select(*TASK_COLUMNS)
+    return with_normal_activity(good), quarantine.select(*TASK_COLUMNS)
 
 
 def ingest_daily_tasks(spark: SparkSession, daily_tasks: DataFrame, table_path: str,
@@ -106,13 +111,16 @@ def merge_into_table(spark: SparkSession, curated_path: str, batch: DataFrame,
 
     The merged table is written beside the old one rather than over the
     files being read, so a failure never leaves a half-merged table; readers
-    move to ``output_path`` once it is committed. Pass ``curated_is_unique``
+    move to ``output_path`` once it is committed. It has the columns and
+    partitions that ``ingest_daily_tasks`` writes; the task's own columns are
+    returned. Pass ``curated_is_unique``
     for a table written by ``ingest_daily_tasks`` or by an earlier merge.
     """
     if curated_path.rstrip("/") == output_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new path")
     curated = spark.read.parquet(curated_path).select(*TASK_COLUMNS)
-    write_table(merge_task_batch(curated, batch, curated_is_unique), output_path)
+    merged = with_normal_activity(merge_task_batch(curated, batch, curated_is_unique))
+    write_table(merged.hint("rebalance", "date_worked"), output_path, ["date_worked"])
     return read_back(spark, output_path, TASK_COLUMNS)
 
 
