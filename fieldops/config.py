@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-# Default reporting period: starts and ends midweek and crosses New Year.
+# Default report period: starts and ends midweek and crosses New Year.
 DEFAULT_START = date(2023, 12, 27)
 DEFAULT_END = date(2024, 1, 23)
 DEFAULT_BOROUGH = "Q"
@@ -15,9 +15,6 @@ DEFAULT_BOROUGH = "Q"
 FACT_SPAN_START = date(2022, 1, 1)
 FACT_SPAN_END = date(2024, 12, 31)
 
-# Periods longer than this many days are not broadcast as a calendar slice.
-MAX_BROADCAST_DAYS = 200_000
-
 # Settings the jobs are tuned for: adaptive execution re-plans joins from
 # measured shuffle sizes (broadcast only when small, split skewed keys), and
 # the session time zone is pinned because timestamps carry no zone.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
 from fieldops.plans import curation, pest, quality, service
 from fieldops.sources.schemas import SCHEMAS
-from fieldops.sources.storage import read_back, run_output_path, write_table
-from fieldops.sources.tables import Tables
+from fieldops.sources.storage import new_run, read_back, run_output_path, write_table
+from fieldops.sources.tables import Tables, check_every_file
 
 S, E, B = DEFAULT_START, DEFAULT_END, DEFAULT_BOROUGH
 
@@ -26,9 +26,11 @@ S, E, B = DEFAULT_START, DEFAULT_END, DEFAULT_BOROUGH
 def conform_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every source table read with its declared schema.
 
-    Reading fails on any column or type that differs from the declaration.
+    Fails if any file of a table lacks a column or has another type than declared.
     """
     t = Tables(spark, tables_dir)
+    for name in SCHEMAS:
+        check_every_file(spark, t.path(name), name)
     counts = [t.read(name).agg(F.count(F.lit(1)).alias("nrows"))
               .select(F.lit(name).alias("table_name"), "nrows") for name in SCHEMAS]
     out = counts[0]
@@ -301,14 +303,23 @@ def rodent_inspection_response(spark, tables_dir, start=S, end=E) -> DataFrame:
                                            t.booked_hours, t.order_objects, start, end)
 
 
-def site_monthly_activity(spark, tables_dir, start=FACT_SPAN_START,
-                          end=FACT_SPAN_END) -> DataFrame:
-    """Month-by-month programme activity per site over the whole fact span."""
+def site_monthly_activity(spark, tables_dir, start: date | None = None,
+                          end: date | None = None) -> DataFrame:
+    """Month-by-month programme activity per site, by default over all dates of the facts."""
     t = Tables(spark, tables_dir)
+    if start is None or end is None:
+        first, last = pest.fact_span(t.daily_tasks, t.inspections, t.booked_hours)
+        start, end = start or first, end or last
     return pest.site_monthly_activity(t.sites, t.daily_tasks, t.inspections, t.work_orders,
                                       t.booked_hours, t.order_objects, start, end)
 
 
+def uncredited_rodent_orders(spark, tables_dir) -> DataFrame:
+    """Rodent work orders whose labour the scorecard credits to no site, with the reason."""
+    t = Tables(spark, tables_dir)
+    return pest.uncredited_rodent_orders(t.work_orders, t.booked_hours, t.order_objects, t.sites)
+
+
 def site_scorecard(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.site_scorecard(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 
@@ -338,6 +349,11 @@ def duplicate_task_entries(spark, tables_dir, table_path: str | None = None) ->
     return read_back(spark, path, ["task_id", "copies", "identical"])
 
 
+def sla_level_periods(spark, tables_dir) -> DataFrame:
+    """Unbroken periods of equal service-level terms per property."""
+    return quality.sla_level_periods(Tables(spark, tables_dir).sla_history)
+
+
 def sla_version_conflicts(spark, tables_dir) -> DataFrame:
     return quality.sla_version_conflicts(Tables(spark, tables_dir).sla_history)
 
@@ -365,10 +381,11 @@ def ingest_daily_tasks(spark, tables_dir, table_path: str | None = None,
                        quarantine_path: str | None = None) -> DataFrame:
     """Write the curated task table and its quarantine; return the curated table."""
     t = Tables(spark, tables_dir)
+    run = new_run()
     return curation.ingest_daily_tasks(
         spark, t.daily_tasks,
-        table_path or run_output_path(spark, "curated", "daily_tasks"),
-        quarantine_path or run_output_path(spark, "quarantine", "daily_tasks"))
+        table_path or run_output_path(spark, "curated", "daily_tasks", run=run),
+        quarantine_path or run_output_path(spark, "quarantine", "daily_tasks", run=run))
 
 
 def flatten_inspection_findings(spark, tables_dir, table_path: str | None = None) -> DataFrame:

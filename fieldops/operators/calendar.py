@@ -1,8 +1,9 @@
-"""Calendar slices for a reporting period.
+"""Calendar slices for a report period.
 
 Weeks and fiscal weeks come from the calendar table, never from date
 arithmetic: the organisation's weeks start on Sunday, split at New Year, and
-its fiscal labels repeat every year.
+its fiscal labels repeat every year. The calendar holds one row per day, so a
+period's slice of it is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -12,31 +13,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.config import MAX_BROADCAST_DAYS
 from fieldops.functions.dates import check_period, date_in
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int, limit: int = MAX_BROADCAST_DAYS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is provably at most ``limit``.
-
-    ``row_bound`` must be a true upper bound known before execution, such as
-    the number of days in a period for a calendar with one row per day. Above
-    the limit the planner chooses the join from measured sizes.
-    """
-    return F.broadcast(df) if row_bound <= limit else df
-
-
 def period_days(calendar: DataFrame, start: date, end: date) -> DataFrame:
     """Calendar rows with ``ref_date`` in ``start..end``."""
     check_period(start, end)
     return calendar.filter(date_in(F.col("ref_date"), start, end))
 
 
-def period_length(start: date, end: date) -> int:
-    """Upper bound on the calendar rows of a period (one row per day)."""
-    return (end - start).days + 1
-
-
 def calendar_weeks(calendar: DataFrame, start: date | None = None,
                    end: date | None = None) -> DataFrame:
     """Label each selected day with its week's first selected day and size.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldops.config import DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
+from fieldops.config import DEFAULT_END, DEFAULT_START
 from fieldops.functions.dates import (
     check_period, date_in, day_of_timestamp_in, first_of_month, midnight,
     timestamp_between_midnights)
@@ -261,26 +261,28 @@ def completed_inspection_days(inspections: DataFrame, start: date = DEFAULT_STAR
 def _inspections_by_site(inspections: DataFrame, start: date, end: date) -> DataFrame:
     """Per property: in-period inspection days, rodent findings, burrows; last ever.
 
-    Findings are read from the nested list with higher-order functions, so
-    no row is multiplied by its findings.
+    The nested findings are read for the period's inspections only, with
+    higher-order functions, so no row is multiplied by its findings. The last
+    inspection ever needs three narrow columns of the whole history.
     """
     check_period(start, end)
     litter = _litter_findings(F.col("findings"))
-    per_insp = _completed(inspections).select(
-        "omppropid",
-        F.to_date("inspection_date").alias("day"),
-        day_of_timestamp_in(F.col("inspection_date"), start, end).alias("in_period"),
-        F.size(F.filter(litter, lambda f: contains_ci(f["findings"], RODENT))).alias("rodents"),
-        F.aggregate(litter, F.lit(0).cast("bigint"),
-                    lambda acc, f: acc + bracket_count(f["comments"])).alias("burrows"))
-    per_day = (per_insp.groupBy("omppropid", "day", "in_period")
-               .agg(F.sum("rodents").alias("rodents"), F.sum("burrows").alias("burrows")))
-    inside = F.col("in_period")
-    return per_day.groupBy("omppropid").agg(
-        F.count(F.when(inside, F.lit(1))).alias("ninspections"),
-        F.sum(F.when(inside, F.col("rodents"))).alias("nrodents"),
-        F.sum(F.when(inside, F.col("burrows"))).alias("nburrows"),
-        F.max("day").alias("last_inspection"))
+    inside = (_completed(inspections)
+              .filter(day_of_timestamp_in(F.col("inspection_date"), start, end))
+              .select("omppropid", F.to_date("inspection_date").alias("day"),
+                      F.size(F.filter(litter, lambda f: contains_ci(f["findings"], RODENT))).alias("rodents"),
+                      F.aggregate(litter, F.lit(0).cast("bigint"),
+                                  lambda acc, f: acc + bracket_count(f["comments"])).alias("burrows")))
+    per_property = (inside.groupBy("omppropid", "day")
+                    .agg(F.sum("rodents").alias("rodents"), F.sum("burrows").alias("burrows"))
+                    .groupBy("omppropid")
+                    .agg(F.count(F.lit(1)).alias("ninspections"), F.sum("rodents").alias("nrodents"),
+                         F.sum("burrows").alias("nburrows")))
+    last = _completed(inspections).groupBy("omppropid").agg(
+        F.max(F.to_date("inspection_date")).alias("last_inspection"))
+    return last.join(per_property, "omppropid", "left").select(
+        "omppropid", F.coalesce("ninspections", F.lit(0)).alias("ninspections"), "nrodents", "nburrows",
+        "last_inspection")
 
 
 def inspection_summary(sites: DataFrame, inspections: DataFrame, start: date = DEFAULT_START,
@@ -547,6 +549,40 @@ def attribute_to_sites(work_orders: DataFrame, booked_hours: DataFrame,
                             start, end, count_labour_once)
 
 
+def uncredited_rodent_orders(work_orders: DataFrame, booked_hours: DataFrame,
+                             order_objects: DataFrame, sites: DataFrame,
+                             activity: int = BAITING_ACTIVITY) -> DataFrame:
+    """Rodent work orders with labour that credit no programme site, and why.
+
+    The reason is the first that holds: ``no objects``; ``no level`` (a site
+    object without a hierarchy level); ``case`` (an object that would be a site
+    if letter case were ignored); ``no site``. Labour counts at any time.
+
+    Columns: evt_code, reason, ndays, hours.
+    """
+    labour = (booked_hours.filter(F.col("boo_act") == F.lit(activity))
+              .groupBy("boo_event", F.to_date("boo_date").alias("day"))
+              .agg(F.sum("boo_hours").alias("hours")).groupBy("boo_event")
+              .agg(F.count(F.lit(1)).cast("int").alias("ndays"), F.sum("hours").cast(SUM_HOURS).alias("hours")))
+    orders = rodent_work_orders(work_orders).select("evt_code", code_key(F.col("evt_code")).alias("event"))
+    orders = orders.join(labour, orders["evt_code"] == labour["boo_event"]).drop("boo_event")
+    # Per object name ignoring case, the exact names of the sites it may mean.
+    names = sites.groupBy(code_key(F.col("omppropid")).alias("name")).agg(
+        F.collect_set(rtrim_spaces(F.col("omppropid"))).alias("exact"))
+    objects = order_objects.select(code_key(F.col("eob_event")).alias("event"), "eob_level",
+                                   rtrim_spaces(F.col("eob_object")).alias("object"))
+    met = objects.join(names, F.lower("object") == names["name"], "left")
+    is_site = F.coalesce(F.array_contains("exact", F.col("object")), F.lit(False))
+    levelled = F.col("eob_level").isNotNull()
+    per_order = met.groupBy("event").agg(
+        F.max(is_site & levelled).alias("credited"), F.max(is_site & ~levelled).alias("unlevelled"),
+        F.max(F.col("exact").isNotNull() & levelled).alias("other_case"))
+    reason = (F.when(F.col("credited").isNull(), "no objects").when(F.col("unlevelled"), "no level")
+              .when(F.col("other_case"), "case").otherwise("no site"))
+    return (orders.join(per_order, "event", "left").filter(~F.coalesce("credited", F.lit(False)))
+            .select("evt_code", reason.alias("reason"), "ndays", "hours"))
+
+
 def rodent_inspection_response(sites: DataFrame, inspections: DataFrame, work_orders: DataFrame,
                                booked_hours: DataFrame, order_objects: DataFrame,
                                start: date = DEFAULT_START, end: date = DEFAULT_END,
@@ -608,10 +644,19 @@ def rodent_inspection_response(sites: DataFrame, inspections: DataFrame, work_or
                          .alias("days_to_baiting"))
 
 
+def fact_span(daily_tasks: DataFrame, inspections: DataFrame,
+              booked_hours: DataFrame) -> tuple[date, date]:
+    """First and last date of tasks, inspections and bookings; today if there are none."""
+    days = (daily_tasks.select(F.col("date_worked").alias("day"))
+            .unionAll(inspections.select(F.to_date("inspection_date")))
+            .unionAll(booked_hours.select(F.to_date("boo_date"))))
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return first or date.today(), last or date.today()
+
+
 def site_monthly_activity(sites: DataFrame, daily_tasks: DataFrame, inspections: DataFrame,
                           work_orders: DataFrame, booked_hours: DataFrame,
-                          order_objects: DataFrame, start: date = FACT_SPAN_START,
-                          end: date = FACT_SPAN_END,
+                          order_objects: DataFrame, start: date, end: date,
                           activity: int = BAITING_ACTIVITY) -> DataFrame:
     """Month-by-month programme activity per site, for trend reports.
 

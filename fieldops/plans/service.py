@@ -31,7 +31,7 @@ from fieldops.functions.dates import (
     timestamp_between_midnights)
 from fieldops.functions.text import WORK, equals_ignoring_case
 from fieldops.operators.calendar import (
-    bounded_broadcast, calendar_weeks, fiscal_week_days, period_days, period_length)
+    calendar_weeks, fiscal_week_days, period_days)
 from fieldops.operators.intervals import (
     effective_dated_join, interval_groups_or_none, intervals_without_days,
     pair_intervals_with_days)
@@ -73,9 +73,8 @@ def weekly_visit_days(calendar: DataFrame, daily_tasks: DataFrame, start: date =
 
     Columns: omppropid, week_start, visits.
     """
-    weeks = bounded_broadcast(
-        calendar_weeks(calendar, start, end).select("ref_date", "week_start"),
-        period_length(start, end))
+    weeks = F.broadcast(
+        calendar_weeks(calendar, start, end).select("ref_date", "week_start"))
     days = unit_visit_days(daily_tasks, start, end).select("omppropid", "date_worked")
     return (days.join(weeks, days["date_worked"] == weeks["ref_date"], "left")
             .groupBy("omppropid", "week_start")
@@ -159,8 +158,7 @@ def calendar_sla_full_join(calendar: DataFrame, sla_history: DataFrame,
     Columns: ref_date, unit_id, sla_id, sla_min_days, effective_start_adj,
     effective_end_adj.
     """
-    days = bounded_broadcast(period_days(calendar, start, end).select("ref_date"),
-                             period_length(start, end))
+    days = F.broadcast(period_days(calendar, start, end).select("ref_date"))
     versions = borough_versions(sla_history, start, end, borough).select(*SLA_COLUMNS)
     pairs = pair_intervals_with_days(versions, days, "effective_start_adj",
                                      "effective_end_adj", start, end)
@@ -320,10 +318,9 @@ def sla_shortfall_streaks(calendar: DataFrame, sla_history: DataFrame, daily_tas
     streak_start (first day of its first week), streak_end (last day of its
     last week), weeks, min_progress.
     """
-    week_ends = bounded_broadcast(
+    week_ends = F.broadcast(
         calendar_weeks(calendar, start, end).groupBy("week_start")
-        .agg(F.max("ref_date").alias("week_end")),
-        period_length(start, end))
+        .agg(F.max("ref_date").alias("week_end")))
     keys = ["Boro_Code", "district", "property_number", "property_name", "sla"]
     rows = weekly_sla_report(calendar, sla_history, daily_tasks, properties, start, end,
                              borough, ordered=False).filter(F.col("week_start").isNotNull())
@@ -389,8 +386,7 @@ def property_day_spine(properties: DataFrame, calendar: DataFrame, start: date =
     """
     props = _review_properties(properties, start, end, include_withdrawn_later)
     extra = ["description"] if with_desc else []
-    days = bounded_broadcast(fiscal_week_days(calendar, start, end, year_unique_weeks),
-                             period_length(start, end))
+    days = F.broadcast(fiscal_week_days(calendar, start, end, year_unique_weeks))
     week_year = ["fiscal_year"] if year_unique_weeks else []
     grid = props.select(
         "omppropid", "district", F.substring("district", 1, 1).alias("borough"), *extra,
@@ -429,8 +425,7 @@ def fiscal_week_totals(calendar: DataFrame, properties: DataFrame, daily_tasks:
     week_hours, week_crew_hours.
     """
     spine = property_day_spine(properties, calendar, start, end)
-    days = bounded_broadcast(period_days(calendar, start, end).select("ref_date", "fiscal_week"),
-                             period_length(start, end))
+    days = F.broadcast(period_days(calendar, start, end).select("ref_date", "fiscal_week"))
     service = daily_service(daily_tasks, start, end)
     weekly = (service.join(days, service["date_worked"] == days["ref_date"], "inner")
               .groupBy(F.col("omppropid").alias("_w_prop"), F.col("fiscal_week").alias("_w_week"))

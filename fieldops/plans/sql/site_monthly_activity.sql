@@ -1,14 +1,17 @@
--- Month-by-month programme activity per site over 2022-01-01..2024-12-31, zero-filled.
-WITH months AS (
-  SELECT CAST(m AS DATE) AS month
-  FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) AS g(m)
+-- Month-by-month programme activity per site over all dates of the facts, zero-filled.
+WITH facts AS (
+  SELECT CAST(date_worked AS TIMESTAMP) AS d FROM daily_tasks
+  UNION ALL SELECT inspection_date FROM inspections UNION ALL SELECT boo_date FROM booked_hours
+), months AS (
+  SELECT CAST(unnest(generate_series((SELECT date_trunc('month', min(d)) FROM facts)::TIMESTAMP,
+                                     (SELECT date_trunc('month', max(d)) FROM facts)::TIMESTAMP,
+                                     INTERVAL 1 MONTH)) AS DATE) AS month
 ), work AS (
   SELECT gisobjid, date_worked,
          count(*) FILTER (WHERE NOT coalesce(lower(route_name) LIKE '%packer%', false)) AS c,
          count(*) FILTER (WHERE coalesce(lower(route_name) LIKE '%packer%', false)) AS p
   FROM daily_tasks
-  WHERE date_worked BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
-    AND lower(rtrim(activity)) = 'work' AND gisobjid IS NOT NULL
+  WHERE lower(rtrim(activity)) = 'work' AND gisobjid IS NOT NULL
   GROUP BY gisobjid, date_worked
 ), tasks AS (
   SELECT gisobjid, CAST(date_trunc('month', date_worked) AS DATE) AS month,
@@ -21,7 +24,6 @@ WITH months AS (
                                                    AND lower(f.findings) LIKE '%rodent%'))) AS r
         FROM inspections
         WHERE lower(rtrim(inspection_status)) = 'completed'
-          AND CAST(inspection_date AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
         GROUP BY ALL)
   GROUP BY ALL
 ), rodent_orders AS (
@@ -36,8 +38,7 @@ WITH months AS (
   FROM (SELECT DISTINCT l.omppropid, CAST(h.boo_date AS DATE) AS day
         FROM booked_hours h JOIN rodent_orders r ON h.boo_event = r.evt_code
         JOIN lowest l ON l.event = lower(rtrim(r.evt_code))
-        WHERE h.boo_act = 10
-          AND CAST(h.boo_date AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-31')
+        WHERE h.boo_act = 10)
   GROUP BY ALL
 )
 SELECT s.omppropid, m.month,
