@@ -32,7 +32,7 @@ from fieldops.llm.staging import broadcast_if_small, stage
 
 BAND_GROWTH = 1.3           # sizes of one band: from s to about 1.3 s
 BITMAP_WORDS = 8            # 512 parity bits per set
-LONG_SET = 1000             # sets from this size also have a bitmap that grows with them
+LONG_SET = 600              # sets from this size also have a bitmap that grows with them
 WORDS_AT_ONCE = 1_000_000   # words hashed together, which bounds a task's memory
 BROADCAST_IDS = 1_000_000   # candidate ids sent to every executor at most (8 MB)
 
@@ -49,8 +49,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 class Threshold:
     """Similarity of at least ``percent`` in 100, over n-grams of ``n`` words."""
 
-    percent: int = 85
-    n: int = 4
+    percent: int = 80
+    n: int = 5
+
+    def __post_init__(self):
+        if not 100 / BAND_GROWTH <= self.percent <= 100 or self.n < 1:
+            raise ValueError(f"needs at least {100 / BAND_GROWTH:.0f} percent and one word: {self}")
 
     def differences(self, sizes: int | np.ndarray) -> int | np.ndarray:
         """Most elements in which two linked sets with ``sizes`` elements together differ."""
@@ -115,7 +119,10 @@ def signatures(values: np.ndarray, sizes: np.ndarray,
     last = np.where(last < 0, sizes[who], last)
     k = threshold.differences(2 * last)
     parts = np.select([k == 0, k == 1, k <= 24], [1, 4, 3], 2)      # of each first-level partition
-    spare = np.select([k <= 5, k <= 24], [1, 2], 6)
+    # With more signatures in common than a set has empty ones, similar sets share a telling one.
+    filled = starts[band] * np.where(parts == 3, 4 / 3, 1.0) / np.maximum(k, 1)
+    empty = k * np.where(parts == 3, 1.5, 1.0) * np.exp(-filled)
+    spare = np.where(k <= 5, 1, np.ceil(empty + 4 * np.sqrt(empty) + 1)).astype(np.int64)
     first = np.where(k <= 1, 1, (k + spare + 1) // 2)
     # Similar sets share at least this many signatures.
     sure = np.where(k > first, 2 * first - k, first * parts - k * (parts - 1))
@@ -141,17 +148,17 @@ def signatures(values: np.ndarray, sizes: np.ndarray,
     whole = parts[job] == 1
     rest = np.where(whole, held, np.add.reduceat(held, heads)[group_of] - held)
     rest_count = np.where(whole, count, np.add.reduceat(count, heads)[group_of] - count)
-    empty = np.bincount(job[rest_count == 0], minlength=len(who))
-    keep = (rest_count > 0) | (empty >= sure)[job]
+    hollow = np.bincount(job[rest_count == 0], minlength=len(who))
+    keep = (rest_count > 0) | (hollow >= sure)[job]
     tag = (band[job] * 1_000_003 + group * 4 + place % parts[job]).astype(np.uint64)
     return _mixed(_mixed(rest) + tag * _GOLDEN)[keep] >> np.uint64(16), who[job][keep]
 
 
 def _long_bitmap(values: np.ndarray) -> list[int] | None:
-    """Parity bits of a long set: as many as the greatest power of two up to its size."""
+    """Parity bits of a long set: as many as the first power of two above its size."""
     if len(values) < LONG_SET:
         return None
-    width = 1 << (len(values).bit_length() - 1)
+    width = 1 << len(values).bit_length()
     odd = np.bincount((values % np.uint64(width)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldops.llm.language_id import language_of, train_language_model
 from fieldops.llm.licences import scan_licences
-from fieldops.llm.near_duplicates import near_duplicate_groups
+from fieldops.llm.near_duplicates import Threshold, near_duplicate_groups
 from fieldops.llm.packing import pack
 from fieldops.llm.perplexity import judge_perplexity
 from fieldops.llm.source_mixing import mixed_sizes
@@ -38,8 +38,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    """The near-duplicate group of every document: 85 % of four-word runs in common."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"), Threshold(percent=85, n=4))
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
