@@ -34,7 +34,7 @@ BAND_GROWTH = 1.3           # sizes of one band: from s to about 1.3 s
 BITMAP_WORDS = 8            # 512 parity bits per set
 LONG_SET = 600              # sets from this size also have a bitmap that grows with them
 WORDS_AT_ONCE = 1_000_000   # words hashed together, which bounds a task's memory
-BROADCAST_IDS = 1_000_000   # candidate ids sent to every executor at most (8 MB)
+BROADCAST_IDS = 1_000_000   # ids, with or without their group, sent to every executor at most (16 MB)
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -316,8 +316,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: Threshold = Threshold()) -
     groups = stage(connected_components(links), "groups")
 
     # What shares a signature and is still apart: one row per signature and distinct set.
-    apart = (shared.join(to_first, "doc_id", "left_anti")
-             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    copied = broadcast_if_small(to_first, copy_links.count(), BROADCAST_IDS)
+    grouped = broadcast_if_small(groups.withColumnRenamed("node", "doc_id"), groups.count(), BROADCAST_IDS)
+    apart = (shared.join(copied, "doc_id", "left_anti").join(grouped, "doc_id", "left")
              .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("signature"))
