@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
-from fieldops.plans import curation, pest, quality, service
+from fieldops.plans import curation, pest, quality, service, trends
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.storage import new_run, read_back, run_output_path, write_table
 from fieldops.sources.tables import Tables, check_every_file
@@ -324,6 +324,17 @@ def site_scorecard(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.site_scorecard(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 
 
+def monthly_site_scorecard(spark, tables_dir) -> DataFrame:
+    """The scorecard of every site and parent for each calendar month of the facts."""
+    return trends.monthly_site_scorecard(*_pest_inputs(Tables(spark, tables_dir)))
+
+
+def baiting_outcomes(spark, tables_dir) -> DataFrame:
+    """Burrows at each site's successive inspection days, with the baiting in between."""
+    t = Tables(spark, tables_dir)
+    return trends.baiting_outcomes(t.sites, t.inspections, t.work_orders, t.booked_hours, t.order_objects)
+
+
 def parent_subtotals(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.parent_subtotals(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 

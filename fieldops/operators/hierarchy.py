@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,16 @@ def keep_group_minimum(df: DataFrame, group_cols: list[str], value_col: str) ->
 
 
 def site_parent_rollup(df: DataFrame, parent: str, child: str, aggs: list[Column],
-                       count_name: str = "nsites") -> DataFrame:
+                       count_name: str = "nsites", keys: Sequence[str] = ()) -> DataFrame:
     """Totals per (parent, child) and per parent in one pass, no grand total.
 
+    With ``keys``, such as a month, all totals are per value of these as well.
+
     Parent rows carry a NULL ``child``; ``count_name`` counts the rows
     summarised (1 on child rows, the number of children on parent rows).
     Detail rows must have a non-NULL ``child`` so NULL marks a parent row.
     """
+    always = [F.col(k) for k in [*keys, parent]]
     return df.groupingSets(
-        [[F.col(parent), F.col(child)], [F.col(parent)]], F.col(parent), F.col(child)
+        [[*always, F.col(child)], always], *always, F.col(child)
     ).agg(F.count(F.lit(1)).cast("int").alias(count_name), *aggs)

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,23 +85,26 @@ def parents_with_own_row(sites: DataFrame) -> DataFrame:
 # --- tasks --------------------------------------------------------------------------------
 
 def _period_work_by_object(daily_tasks: DataFrame, start: date, end: date) -> DataFrame:
-    """Work tasks of the period aggregated per site object id.
+    """Work tasks of the period aggregated per site object id."""
+    check_period(start, end)
+    return work_totals(daily_tasks.filter(date_in(F.col("date_worked"), start, end)), "gisobjid")
+
+
+def work_totals(daily_tasks: DataFrame, *keys: str | Column) -> DataFrame:
+    """Work tasks aggregated by ``keys``, made of ``gisobjid`` and ``date_worked``.
 
     Reduced first to (object, day, packer) so that distinct-day counts and
     sums come out of one two-level aggregation without an ``Expand``.
     """
-    check_period(start, end)
-    tasks = daily_tasks.filter(
-        date_in(F.col("date_worked"), start, end)
-        & equals_ignoring_case(F.col("activity"), WORK)
-        & F.col("gisobjid").isNotNull())
+    tasks = daily_tasks.filter(equals_ignoring_case(F.col("activity"), WORK)
+                               & F.col("gisobjid").isNotNull())
     per_day = (tasks.groupBy("gisobjid", "date_worked", is_packer(F.col("route_name")).alias("packer"))
                .agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.col("nhours") * F.col("ncrew")).alias("crew_hours"),
                     F.sum(flag(contains_ci(F.col("notes"), OVERFLOW))).alias("overflow"),
                     F.sum(flag(contains_ci(F.col("notes"), FOOD))).alias("food")))
     cleaning, packer = ~F.col("packer"), F.col("packer")
-    return per_day.groupBy("gisobjid").agg(
+    return per_day.groupBy(*keys).agg(
         F.sum("n").alias("ntasks"),
         F.sum(F.when(cleaning, F.col("n"))).alias("ncleaning_visits"),
         F.count(F.when(cleaning, F.lit(1))).alias("ncleaning_days"),
@@ -110,7 +113,8 @@ def _period_work_by_object(daily_tasks: DataFrame, start: date, end: date) -> Da
         F.count(F.when(packer, F.lit(1))).alias("npacker_days"),
         F.sum("overflow").alias("overflowing"),
         F.sum("food").alias("food"),
-        F.sum("crew_hours").alias("crew_hours"))
+        F.sum("crew_hours").alias("crew_hours"),
+        F.max("date_worked").alias("last_day"))
 
 
 def _last_work_by_object(daily_tasks: DataFrame) -> DataFrame:
@@ -258,24 +262,33 @@ def completed_inspection_days(inspections: DataFrame, start: date = DEFAULT_STAR
             .agg(F.count(F.lit(1)).cast("int").alias("ninspections")))
 
 
+def inspected_days(inspections: DataFrame) -> DataFrame:
+    """Per property and day with a completed inspection: rodent litter findings and burrows.
+
+    The findings are counted by higher-order functions, so no row is
+    multiplied by them.
+
+    Columns: omppropid, day, rodents, burrows.
+    """
+    litter = _litter_findings(F.col("findings"))
+    return (_completed(inspections)
+            .select("omppropid", F.to_date("inspection_date").alias("day"),
+                    F.size(F.filter(litter, lambda f: contains_ci(f["findings"], RODENT))).alias("rodents"),
+                    F.aggregate(litter, F.lit(0).cast("bigint"),
+                                lambda acc, f: acc + bracket_count(f["comments"])).alias("burrows"))
+            .groupBy("omppropid", "day")
+            .agg(F.sum("rodents").alias("rodents"), F.sum("burrows").alias("burrows")))
+
+
 def _inspections_by_site(inspections: DataFrame, start: date, end: date) -> DataFrame:
     """Per property: in-period inspection days, rodent findings, burrows; last ever.
 
-    The nested findings are read for the period's inspections only, with
-    higher-order functions, so no row is multiplied by its findings. The last
+    The nested findings are read for the period's inspections only. The last
     inspection ever needs three narrow columns of the whole history.
     """
     check_period(start, end)
-    litter = _litter_findings(F.col("findings"))
-    inside = (_completed(inspections)
-              .filter(day_of_timestamp_in(F.col("inspection_date"), start, end))
-              .select("omppropid", F.to_date("inspection_date").alias("day"),
-                      F.size(F.filter(litter, lambda f: contains_ci(f["findings"], RODENT))).alias("rodents"),
-                      F.aggregate(litter, F.lit(0).cast("bigint"),
-                                  lambda acc, f: acc + bracket_count(f["comments"])).alias("burrows")))
-    per_property = (inside.groupBy("omppropid", "day")
-                    .agg(F.sum("rodents").alias("rodents"), F.sum("burrows").alias("burrows"))
-                    .groupBy("omppropid")
+    inside = inspections.filter(day_of_timestamp_in(F.col("inspection_date"), start, end))
+    per_property = (inspected_days(inside).groupBy("omppropid")
                     .agg(F.count(F.lit(1)).alias("ninspections"), F.sum("rodents").alias("nrodents"),
                          F.sum("burrows").alias("nburrows")))
     last = _completed(inspections).groupBy("omppropid").agg(
@@ -346,18 +359,21 @@ def hazard_hole_counts(audit_hazards: DataFrame) -> DataFrame:
 def _audits_by_site(audit_hazards: DataFrame, audits: DataFrame, start: date,
                     end: date) -> tuple[DataFrame, DataFrame]:
     check_period(start, end)
-    hazards = audit_hazards.filter(
-        equals_ignoring_case(F.col("inspectiontype"), PIP)
-        & day_of_timestamp_in(F.col("audit_date"), start, end))
-    per_audit = (hazards.groupBy("prop_id", "audit_id")
-                 .agg(F.sum(hole_count(F.col("probhaz"), F.col("number"))).alias("holes")))
-    per_prop = per_audit.groupBy(F.col("prop_id").alias("omppropid")).agg(
-        F.sum("holes").alias("npip_rodents"), F.count("audit_id").alias("npip_audits"))
+    per_prop = hazard_totals(audit_hazards.filter(day_of_timestamp_in(F.col("audit_date"), start, end)))
     last = audits.groupBy(F.col("prop_id").alias("omppropid")).agg(
         F.max(F.to_date("audit_date")).alias("last_audit"))
     return per_prop, last
 
 
+def hazard_totals(audit_hazards: DataFrame, *keys: str) -> DataFrame:
+    """Audits with hazards (``npip_audits``) and their rodent holes (``npip_rodents``) by ``keys`` and property."""
+    per_audit = (audit_hazards.filter(equals_ignoring_case(F.col("inspectiontype"), PIP))
+                 .groupBy(*keys, F.col("prop_id").alias("omppropid"), "audit_id")
+                 .agg(F.sum(hole_count(F.col("probhaz"), F.col("number"))).alias("holes")))
+    return per_audit.groupBy(*keys, "omppropid").agg(
+        F.sum("holes").alias("npip_rodents"), F.count("audit_id").alias("npip_audits"))
+
+
 def audit_summary(sites: DataFrame, audit_hazards: DataFrame, audits: DataFrame,
                   start: date = DEFAULT_START, end: date = DEFAULT_END) -> DataFrame:
     """Per site: audits with hazards, rodent holes counted, and last audit ever.
@@ -410,13 +426,19 @@ def booked_labour(booked_hours: DataFrame, start: date = DEFAULT_START, end: dat
     Columns: boo_event, ndays, hours.
     """
     check_period(start, end)
-    rows = booked_hours.filter((F.col("boo_act") == F.lit(activity))
-                               & timestamp_between_midnights(F.col("boo_date"), start, end))
-    per_day = (rows.groupBy("boo_event", F.to_date("boo_date").alias("day"))
+    return labour_totals(
+        booked_hours.filter(timestamp_between_midnights(F.col("boo_date"), start, end)), "boo_event",
+        activity=activity)
+
+
+def labour_totals(booked_hours: DataFrame, *keys: str | Column,
+                  activity: int = BAITING_ACTIVITY) -> DataFrame:
+    """Distinct days (``ndays``) and ``hours`` of one activity by ``keys``, made of ``boo_event`` and ``day``."""
+    per_day = (booked_hours.filter(F.col("boo_act") == F.lit(activity))
+               .groupBy("boo_event", F.to_date("boo_date").alias("day"))
                .agg(F.sum("boo_hours").alias("hours")))
-    return (per_day.groupBy("boo_event")
-            .agg(F.count(F.lit(1)).cast("int").alias("ndays"),
-                 F.sum("hours").cast(SUM_HOURS).alias("hours")))
+    return per_day.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("ndays"),
+                                      F.sum("hours").cast(SUM_HOURS).alias("hours"))
 
 
 def dry_ice_comment_flags(order_comments: DataFrame) -> DataFrame:
@@ -435,9 +457,13 @@ def work_order_comment_counts(order_comments: DataFrame, start: date = DEFAULT_S
     Columns: add_code, ncomments, nice.
     """
     check_period(start, end)
-    rows = order_comments.filter((F.col("add_entity") == F.lit(ORDER_ENTITY))
-                                 & timestamp_between_midnights(F.col("add_created"), start, end))
-    return (rows.groupBy("add_code")
+    return comment_totals(
+        order_comments.filter(timestamp_between_midnights(F.col("add_created"), start, end)), "add_code")
+
+
+def comment_totals(order_comments: DataFrame, *keys: str | Column) -> DataFrame:
+    """Order-level comments (``ncomments``) and those recording ice (``nice``) by ``keys``."""
+    return (order_comments.filter(F.col("add_entity") == F.lit(ORDER_ENTITY)).groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("int").alias("ncomments"),
                  F.sum(ice_flag(F.col("add_text"))).cast("int").alias("nice")))
 
@@ -465,11 +491,18 @@ def work_order_summary(work_orders: DataFrame, booked_hours: DataFrame,
     Columns: evt_code, ndays_baited, nhours_baiting, ndryice.
     """
     orders = orders_with_labour(work_orders, booked_hours, start, end)
-    comments = work_order_comment_counts(order_comments, start, end)
-    joined = orders.join(comments, orders["evt_code"] == comments["add_code"], "left")
+    comments = (work_order_comment_counts(order_comments, start, end)
+                .withColumnRenamed("add_code", "evt_code"))
+    return baiting_of_orders(orders, comments, "evt_code", count_labour_once=count_labour_once)
+
+
+def baiting_of_orders(labour: DataFrame, comments: DataFrame, *keys: str,
+                      count_labour_once: bool = False) -> DataFrame:
+    """Labour and comment totals joined on ``keys`` into days baited, hours and dry-ice uses."""
+    joined = labour.join(comments, list(keys), "left")
     times = F.lit(1) if count_labour_once else F.greatest(F.coalesce("ncomments", F.lit(0)), F.lit(1))
     return joined.select(
-        "evt_code",
+        *keys,
         (F.col("ndays") * times).cast("int").alias("ndays_baited"),
         (F.col("hours") * times).cast(SUM_HOURS).alias("nhours_baiting"),
         F.coalesce("nice", F.lit(0)).cast("int").alias("ndryice"))
@@ -515,18 +548,15 @@ def order_min_level_objects(order_objects: DataFrame, sites: DataFrame) -> DataF
         "event", "omppropid", "eob_level")
 
 
-def _baiting_by_site(work_orders, booked_hours, order_comments, order_objects, sites,
-                     start, end, count_labour_once):
-    summary = work_order_summary(work_orders, booked_hours, order_comments, start, end,
-                                 count_labour_once)
-    summary = summary.withColumn("_k", code_key(F.col("evt_code")))
-    objects = order_objects.select(code_key(F.col("eob_event")).alias("_k2"),
-                                   rtrim_spaces(F.col("eob_object")).alias("_obj"), "eob_level")
-    linked = summary.join(objects, summary["_k"] == objects["_k2"], "inner")
-    site_keys = sites.select("omppropid", rtrim_spaces(F.col("omppropid")).alias("_site"))
-    on_sites = linked.join(site_keys, linked["_obj"] == site_keys["_site"], "inner")
-    kept = keep_group_minimum(on_sites, ["evt_code"], "eob_level")
-    return kept.groupBy("omppropid").agg(
+def credited_baiting(summary: DataFrame, order_objects: DataFrame, sites: DataFrame,
+                     *keys: str) -> DataFrame:
+    """Baiting of order summaries credited to sites, totalled by ``keys`` and ``omppropid``.
+
+    Columns: the keys, omppropid, ndays_baited, ndryice, nhours_baiting.
+    """
+    credited = (summary.withColumn("event", code_key(F.col("evt_code")))
+                .join(order_min_level_objects(order_objects, sites), "event"))
+    return credited.groupBy(*keys, "omppropid").agg(
         F.max("ndays_baited").cast("int").alias("ndays_baited"),
         F.sum("ndryice").cast("int").alias("ndryice"),
         F.sum("nhours_baiting").cast(SUM_HOURS).alias("nhours_baiting"))
@@ -545,8 +575,9 @@ def attribute_to_sites(work_orders: DataFrame, booked_hours: DataFrame,
 
     Columns: omppropid, ndays_baited, ndryice, nhours_baiting.
     """
-    return _baiting_by_site(work_orders, booked_hours, order_comments, order_objects, sites,
-                            start, end, count_labour_once)
+    summary = work_order_summary(work_orders, booked_hours, order_comments, start, end,
+                                 count_labour_once)
+    return credited_baiting(summary, order_objects, sites)
 
 
 def uncredited_rodent_orders(work_orders: DataFrame, booked_hours: DataFrame,
@@ -560,10 +591,7 @@ def uncredited_rodent_orders(work_orders: DataFrame, booked_hours: DataFrame,
 
     Columns: evt_code, reason, ndays, hours.
     """
-    labour = (booked_hours.filter(F.col("boo_act") == F.lit(activity))
-              .groupBy("boo_event", F.to_date("boo_date").alias("day"))
-              .agg(F.sum("boo_hours").alias("hours")).groupBy("boo_event")
-              .agg(F.count(F.lit(1)).cast("int").alias("ndays"), F.sum("hours").cast(SUM_HOURS).alias("hours")))
+    labour = labour_totals(booked_hours, "boo_event", activity=activity)
     orders = rodent_work_orders(work_orders).select("evt_code", code_key(F.col("evt_code")).alias("event"))
     orders = orders.join(labour, orders["evt_code"] == labour["boo_event"]).drop("boo_event")
     # Per object name ignoring case, the exact names of the sites it may mean.
@@ -743,8 +771,8 @@ def _site_measures(sites, daily_tasks, inspections, audits, audit_hazards, work_
     with_tasks = _attach_task_measures(register, daily_tasks, start, end, zero_when_idle)
     insp = _inspections_by_site(inspections, start, end)
     pip, last_audit = _audits_by_site(audit_hazards, audits, start, end)
-    bait = _baiting_by_site(work_orders, booked_hours, order_comments, order_objects, sites,
-                            start, end, count_labour_once)
+    bait = attribute_to_sites(work_orders, booked_hours, order_comments, order_objects, sites,
+                              start, end, count_labour_once)
     joined = (with_tasks
               .join(insp, "omppropid", "left")
               .join(pip, "omppropid", "left")
@@ -758,8 +786,8 @@ def _site_measures(sites, daily_tasks, inspections, audits, audit_hazards, work_
         *DATE_MEASURES)
 
 
-def _rollup(measures: DataFrame, with_labels: bool = False) -> DataFrame:
-    """Site and parent rows in one grouping-sets pass; ``_is_parent`` marks parent rows.
+def rollup_measures(measures: DataFrame, *keys: str, with_labels: bool = False) -> DataFrame:
+    """Site and parent rows of each value of ``keys`` in one pass; ``_is_parent`` marks parent rows.
 
     With ``with_labels`` site rows keep their labels (a site row summarises
     exactly one site, so its maximum is its own value).
@@ -770,7 +798,7 @@ def _rollup(measures: DataFrame, with_labels: bool = False) -> DataFrame:
         [F.grouping("omppropid").alias("_is_parent")]
         + [F.sum(c).cast("int").alias(c) for c in COUNT_MEASURES]
         + [F.sum(c).cast(SUM_HOURS).alias(c) for c in HOUR_MEASURES]
-        + [F.max(c).alias(c) for c in DATE_MEASURES] + labels)
+        + [F.max(c).alias(c) for c in DATE_MEASURES] + labels, keys=keys)
 
 
 SCORECARD_COLUMNS = ["gispropnum", "omppropid", "nsites", "ncleaning_visits", "ncleaning_days",
@@ -793,16 +821,17 @@ def site_scorecard(sites: DataFrame, daily_tasks: DataFrame, inspections: DataFr
     measures = _site_measures(sites, daily_tasks, inspections, audits, audit_hazards,
                               work_orders, booked_hours, order_comments, order_objects,
                               start, end, count_labour_once, zero_when_idle)
-    return _rollup(measures).select(*SCORECARD_COLUMNS)
+    return rollup_measures(measures).select(*SCORECARD_COLUMNS)
 
 
 def _labelled_rows(rolled: DataFrame, sites: DataFrame) -> DataFrame:
     """Site rows with their own labels and, for parents with several sites and a
     site row of their own, parent rows labelled from that row; other parents go.
 
-    One join: only parent rows look for their own row.
+    A parent's own row names the parent as site and as parent. One join: only
+    parent rows look for their own row.
     """
-    own = site_register(sites).select(F.col("omppropid").alias("_own_id"),
+    own = site_register(sites).filter(F.col("omppropid") == F.col("gispropnum")).select(F.col("omppropid").alias("_own_id"),
                                       *[F.col(c).alias(f"_own_{c}") for c in LABELS])
     parent = F.col("_is_parent") == 1
     joined = rolled.join(own, parent & (rolled["gispropnum"] == own["_own_id"]), "left")
@@ -826,7 +855,7 @@ def parent_subtotals(sites: DataFrame, daily_tasks: DataFrame, inspections: Data
     measures = _site_measures(sites, daily_tasks, inspections, audits, audit_hazards,
                               work_orders, booked_hours, order_comments, order_objects,
                               start, end)
-    rows = _labelled_rows(_rollup(measures, with_labels=True), sites).filter(F.col("_is_parent") == 1)
+    rows = _labelled_rows(rollup_measures(measures, with_labels=True), sites).filter(F.col("_is_parent") == 1)
     return rows.select(
         "gispropnum", F.lit(None).cast("string").alias("omppropid"), *LABELS,
         "ncleaning_visits", "npacker_visits", "ninspections", "npip_rodents", "ndays_baited",
@@ -863,7 +892,7 @@ def pest_control_report(sites: DataFrame, daily_tasks: DataFrame, inspections: D
     measures = _site_measures(sites, daily_tasks, inspections, audits, audit_hazards,
                               work_orders, booked_hours, order_comments, order_objects,
                               start, end, count_labour_once, zero_when_idle)
-    rows = _labelled_rows(_rollup(measures, with_labels=True), sites)
+    rows = _labelled_rows(rollup_measures(measures, with_labels=True), sites)
     out = rows.select(*[
         (F.col(src).cast(REPORT_HOURS) if src in HOUR_MEASURES else F.col(src)).alias(dst)
         for src, dst in REPORT_COLUMNS])

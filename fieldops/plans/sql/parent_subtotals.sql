@@ -89,7 +89,7 @@ WITH t AS (
   FROM m GROUP BY GROUPING SETS ((gispropnum, omppropid), (gispropnum))
 ), sub AS (
   SELECT c.*, left(o.district, 1) AS borough, o.nrr_name, o.district, o.site_name, o.sla
-  FROM card c JOIN sites o ON o.omppropid = c.gispropnum
+  FROM card c JOIN sites o ON o.omppropid = c.gispropnum AND o.gispropnum = c.gispropnum
   WHERE c.omppropid IS NULL AND c.nsites > 1
 )
 SELECT gispropnum, omppropid, borough, nrr_name, district, site_name, sla, ncleaning_visits, npacker_visits,
