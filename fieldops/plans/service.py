@@ -511,13 +511,21 @@ def unit_week_idle_flags(calendar: DataFrame, properties: DataFrame, daily_tasks
                          start: date = DEFAULT_START, end: date = DEFAULT_END) -> DataFrame:
     """Per reviewed property and fiscal week: 1 when no day had a visit.
 
+    Properties meet one day of each week only, and the weeks with work, so no
+    property-day grid is shuffled.
+
     Columns: omppropid, fiscal_week, ndays, idle.
     """
-    days = _spine_with_service(properties, calendar, daily_tasks, start, end, False)
-    return (days.groupBy("omppropid", "fiscal_week", "ndays")
-            .agg(F.max("visited").alias("_any"))
-            .select("omppropid", "fiscal_week", "ndays",
-                    F.when(F.col("_any") == 0, F.lit(1)).otherwise(F.lit(0)).alias("idle")))
+    days = fiscal_week_days(calendar, start, end)
+    weeks = days.groupBy("fiscal_week", "ndays").agg(F.min("ref_date").alias("day"))
+    grid = (_review_properties(properties, start, end, False)
+            .select("omppropid", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+            .join(F.broadcast(weeks), "day"))
+    served = (work_tasks_in_period(daily_tasks, start, end)
+              .join(F.broadcast(days.select(F.col("ref_date").alias("date_worked"), "fiscal_week")), "date_worked")
+              .select("omppropid", "fiscal_week", F.lit(0).alias("idle")).distinct())
+    return (grid.join(served, ["omppropid", "fiscal_week"], "left")
+            .select("omppropid", "fiscal_week", "ndays", F.coalesce("idle", F.lit(1)).alias("idle")))
 
 
 def task_day_sla_versions(daily_tasks: DataFrame, sla_history: DataFrame,

@@ -12,7 +12,8 @@ REPORTS = ["weekly_sla_report", "weekly_sla_all_boroughs", "site_review_report",
            "late_task_restatements", "approx_district_visit_days", "sla_version_conflicts",
            "calendar_sla_full_join", "fiscal_week_totals", "attribute_to_sites",
            "sla_shortfall_streaks", "rodent_inspection_response", "site_monthly_activity",
-           "unregistered_task_properties"]
+           "unregistered_task_properties", "unit_week_idle_flags", "baiting_outcomes",
+           "monthly_site_scorecard"]
 
 
 def plan_text(df) -> str:
