@@ -106,8 +106,8 @@ def url_judge(spark: SparkSession, rules: dict[str, str]):
 
     ``rules`` maps rules to ``allow`` or ``block``. A rule fits its host and all
     subdomains if the url's path starts with the rule's path; the longest rule that
-    fits decides, of equally long ones that with the longer host. A url that fits none is not listed: its rule is NULL and it is
-    allowed.
+    fits decides, of equally long ones that with the longer host. A url that fits
+    none is not listed: its rule is NULL and it is allowed.
     """
     wrong = [r for r, verdict in rules.items() if "/" not in r or verdict not in ("allow", "block")]
     if wrong:
