@@ -160,6 +160,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, pieces: i
     stretches at hashed places of its whole text. Rows without a language, text
     or id teach nothing; with none left there is no model.
     """
+    labelled = labelled.select("doc_id", "text", "lang")
     named = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").alias("picked"), "lang", F.xxhash64("doc_id").alias("draw"))
     # Rank only the lowest draws, about four times as many as needed, however large a language is.

@@ -340,10 +340,22 @@ def near_duplicate_groups(docs: DataFrame, threshold: Threshold = Threshold()) -
 def keep_one_per_group(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    Columns stay as they are. Documents without words are all kept.
+    Columns stay as they are. Documents without words are all kept. Of rows that
+    repeat an id, the one with the smallest text stays. Rows with a NULL id are all
+    kept.
     """
-    dropped = (near_duplicate_groups(docs, threshold)
-               .filter("component_id < doc_id").select(F.col("doc_id").alias("dropped_id")).distinct())
-    dropped = stage(dropped, "dropped")
-    few = broadcast_if_small(dropped, dropped.count(), BROADCAST_IDS)
-    return docs.join(few, docs["doc_id"] == few["dropped_id"], "left_anti")
+    groups = stage(near_duplicate_groups(docs, threshold).select("doc_id", "component_id"), "group-of")
+
+    def ids(found: DataFrame) -> DataFrame:
+        found = stage(found.select(F.col("doc_id").alias("one_id")).distinct(), "ids")
+        return broadcast_if_small(found, found.count(), BROADCAST_IDS)
+
+    dropped = ids(groups.filter("component_id < doc_id"))
+    left = docs.join(dropped, docs["doc_id"] == dropped["one_id"], "left_anti")
+    repeated = ids(groups.filter("component_id = doc_id").groupBy("doc_id").count().filter("count > 1"))
+    if repeated.isEmpty():
+        return left
+    again = docs["doc_id"] == repeated["one_id"]
+    once = (left.join(repeated, again, "left_semi").groupBy("doc_id")
+            .agg(F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))
+    return left.join(repeated, again, "left_anti").unionByName(once)
