@@ -1,9 +1,10 @@
 """Licence notices in texts, found by the Dice coefficient over word bigrams.
 
-Every line of a text, and the text as a whole, is compared with licence
-templates after both are reduced to lower-case words. Twice the common bigrams
-over all bigrams of both is the score, which sizes alone bound from above, so
-most lines never meet a template.
+Every line of a text, every paragraph of several lines, and the text as a whole
+are compared with licence templates after both are reduced to lower-case words, so
+notices wrapped over lines or set in comment marks are found too. Twice the
+common bigrams over all bigrams of both is the score, which sizes alone bound from
+above, so most of them never meet a template.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _template(licence: str, wording: str) -> Column:
 
 def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None,
                     min_dice: float = MIN_DICE) -> Column:
-    """Per line that is a licence notice a struct ``score``, ``licence`` of its best template.
+    """Per line, paragraph or whole text that is a licence notice a struct ``score``, ``licence`` of its best template.
 
     Both sizes count repeated bigrams, common ones count once. NULL and empty
     texts have no notices. Template wordings need two words or more.
@@ -63,9 +64,16 @@ def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None
     # Dice is at most 2 min(a, b) / (a + b), so sizes may differ by this factor at most.
     widest = (2 - min_dice) / min_dice
     sizes = F.transform(known, lambda t: t["size"])
-    lines = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda line: F.array_remove(
-        F.split(line, "[^\\p{L}\\p{N}]+"), ""))
-    units = bound(lines, lambda x: F.when(F.size(x) > 1, F.concat(x, F.array(F.flatten(x)))).otherwise(x))
+    line_words = lambda line: F.array_remove(F.split(line, "[^\\p{L}\\p{N}]+"), "")
+    # Lines without a letter or digit part paragraphs.
+    paragraphs = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n[^\\p{L}\\p{N}]*\n"), lambda p: F.filter(
+        F.transform(F.split(p, "\n"), line_words), lambda w: F.size(w) > 0))
+
+    def parts(ps: Column) -> Column:
+        found = F.concat(F.flatten(ps), F.transform(F.filter(ps, lambda p: F.size(p) > 1), F.flatten))
+        return F.when(F.size(ps) > 1, F.concat(found, F.array(F.flatten(F.flatten(ps))))).otherwise(found)
+
+    units = bound(paragraphs, parts)
     fitting = F.filter(units, lambda w: (F.size(w) - 1 >= F.array_min(sizes) / widest)
                        & (F.size(w) - 1 <= F.array_max(sizes) * widest) & (F.size(w) >= 2))
 

@@ -83,10 +83,12 @@ def test_licence_notices(spark):
                "Licensed under the Apache License, Version 2.0!": "Apache-2.0", "All rights reserved.": "proprietary"}
     texts = [prose("en", 100, i) + "\n" + notice for i, notice in enumerate(notices)]
     split = "This work is licensed under the GNU\nGeneral Public License, version 3"
+    within = "\n\n".join([prose("en", 80, 60), "# " + split.replace("\n", "\n#  "), "***", prose("en", 80, 61)])
     clean = [prose("en", 200, 50), "The licence of the driver was released.", *ODD_TEXTS]
-    rows = sorted(scan_licences(documents(spark, texts + [split] + clean)).collect())
-    assert [r.licence for r in rows[:5]] == [*notices.values(), "GPL-3.0"]
-    assert all(r.licence is None and r.licences == [] and r.n_notices == 0 for r in rows[5:])
+    rows = sorted(scan_licences(documents(spark, texts + [split, within] + clean)).collect())
+    assert [r.licence for r in rows[:6]] == [*notices.values(), "GPL-3.0", "GPL-3.0"]
+    assert [r.n_notices for r in rows[:6]] == [1] * 6
+    assert all(r.licence is None and r.licences == [] and r.n_notices == 0 for r in rows[6:])
 
 
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><script>var t='</p>';</script>"
