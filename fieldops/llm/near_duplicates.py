@@ -74,7 +74,8 @@ def ngram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]
     w = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
     grams = np.zeros(len(w), np.uint64)
     for i in range(n):
-        grams[:len(w) - i] = grams[:len(w) - i] * _GOLDEN + w[i:]
+        end = max(0, len(w) - i)
+        grams[:end] = grams[:end] * _GOLDEN + w[i:]
     grams = _mixed(grams)
     sets = []
     for start, count in zip(np.cumsum(counts) - counts, counts):

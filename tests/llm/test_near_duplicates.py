@@ -90,3 +90,9 @@ def test_components(spark):
     links = [(1, 2), (2, 3), (9, 8), (8, 9), (5, 5), *((i, i + 1) for i in range(20, 60))]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8, **{i: 20 for i in range(20, 61)}}
+
+
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+def test_a_table_of_one_short_text(spark, text):
+    rows = near_duplicate_groups(documents(spark, [text])).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in rows] == [(0, 1, 0)]
