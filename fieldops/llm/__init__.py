@@ -6,7 +6,8 @@
 * ``packing``           -- length buckets with the least padding
 * ``source_mixing``     -- sources mixed to target weights by order sampling
 * ``near_duplicates``   -- exact n-gram Jaccard join by partition signatures
-* ``perplexity``        -- Kneser-Ney model of trusted text and its thresholds
+* ``perplexity``        -- Kneser-Ney models of trusted text and their thresholds
+* ``word_model``        -- the one of them over word trigrams
 * ``licences``          -- licence notices by Dice coefficient
 * ``language_id``       -- a bidirectional recurrent network over bytes
 * ``warc_derivatives``  -- metadata and plain-text records from crawl responses

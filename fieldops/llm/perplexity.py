@@ -1,6 +1,10 @@
-"""Text quality by the perplexity of a Kneser-Ney model of trusted text.
+"""Text quality by the perplexity of Kneser-Ney models of trusted text.
 
-The model predicts each character from the three before it, over an alphabet of
+One model predicts words from the two before them (``word_model``), which tells known
+words in a usual order from others. The other tells how words are spelled, also ones
+never seen. A text has to read well under both.
+
+The spelling model predicts each character from the three before it, over an alphabet of
 32 symbols, so whatever the amount of text a language's tables stay within 32**4
 entries. Counts of trusted n-grams are gathered from all trusted texts and joined,
 shard by shard, with those of their contexts and of the shorter n-grams, which
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.staging import broadcast_if_small, stage
+from fieldops.llm.word_model import train_word_model, word_hashes, word_scores
 
 ORDER = 4
 BITS = 5                    # of one symbol
@@ -140,7 +145,10 @@ def train_perplexity_model(trusted: DataFrame) -> dict[str, np.ndarray]:
 
 
 def with_perplexity(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` per character of each whole text; NULL for one without characters."""
+    """``doc_id``, ``lang`` and ``perplexity`` per character of each whole text; NULL for one without characters.
+
+    Passes on ``text_key`` and ``trusted``, and adds ``words``, how many the text has.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)     # 4 MB per language
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +156,8 @@ def with_perplexity(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
         for batch in batches:
             for part in _runs(batch):
                 langs = part.column(0).to_pylist()
-                codes, lengths = ngram_codes([t or "" for t in part.column(1).to_pylist()])
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                codes, lengths = ngram_codes(texts)
                 sums, ends = np.full(len(langs), np.nan), np.cumsum(lengths)
                 if tables:
                     for i, (lang, end, length) in enumerate(zip(langs, ends.tolist(), lengths.tolist())):
@@ -156,10 +165,12 @@ def with_perplexity(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                             table = tables.get(lang, tables[ALL_LANGUAGES])
                             sums[i] = table[codes[end - length:end]].sum(dtype=np.float64) / length
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(2), part.column(0), pa.array(np.exp(-sums), from_pandas=True)],
-                    names=["doc_id", "lang", "perplexity"])
+                    [part.column(2), part.column(0), pa.array(np.exp(-sums), from_pandas=True), part.column(3),
+                     part.column(4), pa.array(word_hashes(texts)[1])],
+                    names=["doc_id", "lang", "perplexity", "text_key", "trusted", "words"])
 
-    return docs.select("lang", "text", "doc_id").mapInArrow(score, "doc_id long, lang string, perplexity double")
+    return docs.select("lang", "text", "doc_id", "text_key", "trusted").mapInArrow(
+        score, "doc_id long, lang string, perplexity double, text_key long, trusted boolean, words long")
 
 
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95,
@@ -167,21 +178,35 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     """Keep what reads about as well as trusted text of its language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` the ``doc_id`` of
-    trusted ones. Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and
-    ``kept``. A language's threshold is ``margin`` times that quantile of its trusted
-    texts' perplexities. Languages without trusted text, and texts without a
-    language, use the model and threshold of all trusted text. A NULL or empty text
-    has no perplexity and is not kept; without any trusted text nothing is.
+    trusted ones. Returns ``doc_id``, ``lang``, ``perplexity`` (per character) and its
+    ``threshold``, ``word_perplexity`` and its ``word_threshold``, and ``kept``. A
+    language's thresholds are ``margin`` times that quantile of its trusted texts'
+    perplexities. Languages without trusted text, and texts without a language, use
+    the spelling model and thresholds of all trusted text. A text without characters
+    or words lacks that perplexity and is not kept; without any trusted text nothing is.
     """
-    ids = stage(trusted_ids.select("doc_id").distinct(), "trusted")
-    few = broadcast_if_small(ids, ids.count(), BROADCAST_IDS)
-    model = train_perplexity_model(docs.join(few, "doc_id", "left_semi"))
-    scored = stage(with_perplexity(docs, model), "perplexities")
-    limit = (margin * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold")
-    trusted = scored.join(ids, "doc_id", "left_semi").filter("perplexity IS NOT NULL")
-    limits = (trusted.filter("lang IS NOT NULL").groupBy(F.col("lang").alias("of")).agg(limit)
-              .unionByName(trusted.agg(limit).select(F.lit(ALL_LANGUAGES).alias("of"), "threshold")))
+    ids = stage(trusted_ids.select("doc_id").filter("doc_id IS NOT NULL").distinct(), "trusted")
+    few = broadcast_if_small(ids.withColumn("trusted", F.lit(True)), ids.count(), BROADCAST_IDS)
+    marked = (docs.select("doc_id", "text", "lang").join(few, "doc_id", "left")
+              .withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+              .withColumn("text_key", F.xxhash64("doc_id", "text")))
+    model = train_perplexity_model(marked.filter("trusted"))
+    scored = stage(with_perplexity(marked, model), "perplexities")
+    words = train_word_model(marked.filter("trusted"))
+    if words is None:
+        scored = scored.withColumn("word_perplexity", F.lit(None).cast("double"))
+    else:
+        gains, unseen = word_scores(marked, words[0]), words[1]
+        # The end of a text is predicted like a word.
+        scored = stage(scored.join(gains, "text_key", "left").withColumn("word_perplexity", F.when(
+            F.col("words") > 0, F.exp(-unseen - F.coalesce("gain", F.lit(0.0)) / (F.col("words") + 1)))), "word-perplexities")
+    limits_of = [(margin * F.percentile_approx(c, quantile, 10_000)).alias(t)
+                 for c, t in (("perplexity", "threshold"), ("word_perplexity", "word_threshold"))]
+    trusted = scored.filter("trusted AND perplexity IS NOT NULL")
+    limits = (trusted.filter("lang IS NOT NULL").groupBy(F.col("lang").alias("of")).agg(*limits_of)
+              .unionByName(trusted.agg(*limits_of).withColumn("of", F.lit(ALL_LANGUAGES))))
     known = F.when(F.col("lang").isin([k for k in model if k]), F.col("lang")).otherwise(ALL_LANGUAGES)
+    good = (F.col("perplexity") <= F.col("threshold")) & (F.col("word_perplexity") <= F.col("word_threshold"))
     return (scored.withColumn("of", known).join(limits, "of", "left")
-            .select("doc_id", "lang", "perplexity", "threshold",
-                    F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept")))
+            .select("doc_id", "lang", "perplexity", "threshold", "word_perplexity", "word_threshold",
+                    F.coalesce(good, F.lit(False)).alias("kept")))

@@ -1,6 +1,8 @@
 """Language identification, perplexity and quality rules on held-out and odd texts."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from fieldops.llm.language_id import fit, keep_identified, language_of, train_language_model
 from fieldops.llm.perplexity import judge_perplexity, ngram_codes, train_perplexity_model
 from fieldops.llm.text_quality import js_distance, judge_quality, keep_good
+from fieldops.llm.word_model import train_word_model, word_hashes, word_scores
 from made_up import ODD_TEXTS, documents, prose
 
 LANGS = ["en", "es"] * 40
@@ -73,6 +76,78 @@ def test_perplexity_keeps_prose(spark, corpus):
     assert len(untrusted) == len(rows) and not any(r.kept for r in untrusted)
 
 
+def ordered(words, seed):
+    """Made-up text in which every word has few successors."""
+    rng, at, made = random.Random(seed), 0, []
+    for _ in range(words):
+        made.append(f"{'abcdefghij'[at // 10]}o{'klmnprstvz'[at % 10]}a")
+        at = (at * 7 + rng.choice([1, 2])) % 100
+    return made
+
+
+def test_perplexity_rejects_known_words_in_disorder(spark):
+    texts = [ordered(200, i) for i in range(60)]
+    mixed = [random.Random(i).sample(t, len(t)) for i, t in enumerate(texts[:20])]
+    docs = documents(spark, [" ".join(t) for t in texts + mixed])
+    rows = {r.doc_id: r for r in judge_perplexity(docs, docs.filter("doc_id BETWEEN 20 AND 59")).collect()}
+    assert all(rows[i].kept for i in range(60))
+    assert not any(rows[i].kept for i in range(60, 80))
+
+
+def test_perplexity_tells_scripts_apart(spark):
+    cyrillic, greek = ("".join(map(chr, range(a, a + 24))) for a in (0x430, 0x3B1))
+    spell = lambda letters, seed: " ".join(
+        "".join(letters[(ord(c) - 97) % 24] for c in w) for w in ordered(200, seed))
+    docs = documents(spark, [spell(cyrillic, i) for i in range(40)] + [spell(greek, i) for i in range(5)])
+    rows = {r.doc_id: r for r in judge_perplexity(docs, docs.filter("doc_id BETWEEN 10 AND 39")).collect()}
+    assert all(rows[i].kept == (i < 40) for i in rows)
+
+
+def plain_odds(texts):
+    """Interpolated Kneser-Ney probabilities of a word after two others, by plain loops."""
+    padded = [["<", "<", *t.split(), ">"] for t in texts]
+    three = Counter(g for t in padded for g in zip(t, t[1:], t[2:]))
+    two = Counter(g[1:] for g in three)
+    levels = [Counter(g[1:] for g in two), two, three]
+
+    def cut(counts, n):
+        t, k = Counter(counts.values()), min(n, 3)
+        y = t[1] / max(1, t[1] + 2 * t[2])
+        return max(0.1, min(0.9 * k, k - (k + 1) * y * t[k + 1] / t[k])) if t[1] and t[k] else 0.5
+
+    def odds(*gram):
+        if not gram:
+            return 1 / (len(levels[0]) + 1)
+        counts, below = levels[len(gram) - 1], odds(*gram[1:])
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return below
+        own = counts[gram] - cut(counts, counts[gram]) if gram in counts else 0
+        return (own + sum(cut(counts, n) for n in after) * below) / sum(after)
+
+    return odds
+
+
+def test_word_scores_match_plain_loops(spark):
+    texts = ["a b a c", "a b b", "c a b a b", "b"]
+    odds = plain_odds(texts)
+    assert sum(odds("a", "b", w) for w in ["a", "b", "c", ">", "new"]) == pytest.approx(1)
+    model, unseen = train_word_model(documents(spark, texts))
+    trials = ["a b", "c a b b new a", "new", "b a c"]
+    docs = documents(spark, trials).selectExpr("text", "doc_id AS text_key", "false AS trusted")
+    gains = {r.text_key: r.gain for r in word_scores(docs, model).collect()}
+    for i, text in enumerate(trials):
+        t = ["<", "<", *text.split(), ">"]
+        assert gains[i] + unseen * (len(t) - 2) == pytest.approx(sum(math.log(odds(*g)) for g in zip(t, t[1:], t[2:])))
+
+
+def test_words_of_any_script():
+    counts = word_hashes(["Two words", "", "don't!", "два слова", "中文字", " \n"])[1]
+    assert counts.tolist() == [2, 0, 4, 2, 3, 0]
+    upper, lower = word_hashes(["Word WORD drow"])[0], word_hashes(["word"])[0]
+    assert upper[0] == upper[1] == lower[0] != upper[2]
+
+
 def counted(text):
     """Word counts by plain loops."""
     words = [w for w in (text or "").translate(dict.fromkeys(range(9, 14), " ")).split(" ") if w]
