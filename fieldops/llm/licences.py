@@ -5,6 +5,9 @@ are compared with licence templates after both are reduced to lower-case words,
 notices wrapped over lines or set in comment marks are found too. Twice the
 common bigrams over all bigrams of both is the score, which sizes alone bound from
 above, so most of them never meet a template.
+
+Notices amid other prose are found in windows as long as a template, laid where the
+text has one of its rare bigrams: so many of them that no notice can lack them all.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -28,13 +34,29 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of "
+                "the License, or (at your option) any later version."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved"),
 ]
@@ -46,21 +68,49 @@ def _bigrams(words: Column) -> Column:
         " ", F.get(words, i), F.get(words, i + 1))))
 
 
+def _words(wording: str) -> list[str]:
+    return re.findall(r"[^\W_]+", wording.lower())
+
+
 def _template(licence: str, wording: str) -> Column:
-    words = re.findall(r"[^\W_]+", wording.lower())
+    words = _words(wording)
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
     return F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, pairs)).alias("bigrams"),
                     F.lit(len(words) - 1).alias("size"))
 
 
+def _windows(words: Column, templates: list[tuple[str, str]], min_dice: float) -> Column:
+    """Runs of ``words`` as long as a template, laid so that a rare bigram of both is at the same place."""
+    rare = []
+    for wording in (_words(w) for _, w in templates):
+        pairs = {f"{a} {b}": i for i, (a, b) in enumerate(zip(wording, wording[1:]))}
+        # A notice lacks at most this many bigrams of its template.
+        lacking = int((1 - min_dice) * (len(wording) - 1) + 1e-9)
+        rare += [(pair, pairs[pair], len(wording)) for pair in sorted(pairs, key=len, reverse=True)[:lacking + 1]]
+    if not rare:
+        return F.array().cast("array<array<string>>")
+    known = F.array(*(F.struct(F.lit(a).alias("pair"), F.lit(b).alias("at"), F.lit(c).alias("length")) for a, b, c in rare))
+    firsts = F.array(*map(F.lit, sorted({pair.split(" ")[0] for pair, _, _ in rare})))
+    pairs = F.array(*map(F.lit, sorted({pair for pair, _, _ in rare})))
+    pair = lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.array_contains(pairs, pair(i)))
+    laid = F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(
+        F.filter(known, lambda k: k["pair"] == pair(i)),
+        lambda k: F.struct(F.greatest(i - k["at"], F.lit(0)).alias("start"), k["length"].alias("length"))))))
+    return F.when((F.size(words) > 1) & F.arrays_overlap(words, firsts), F.transform(
+        laid, lambda x: F.slice(words, x["start"] + 1, x["length"]))).otherwise(F.array().cast("array<array<string>>"))
+
+
 def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None,
                     min_dice: float = MIN_DICE) -> Column:
     """Per line, paragraph or whole text that is a licence notice a struct ``score``, ``licence`` of its best template.
 
+    A licence found only amid other words gives one struct more, its best window's.
     Both sizes count repeated bigrams, common ones count once. NULL and empty
     texts have no notices. Template wordings need two words or more.
     """
-    known = F.array(*(_template(*t) for t in (TEMPLATES if templates is None else templates)))
+    templates = TEMPLATES if templates is None else templates
+    known = F.array(*(_template(*t) for t in templates))
     # Dice is at most 2 min(a, b) / (a + b), so sizes may differ by this factor at most.
     widest = (2 - min_dice) / min_dice
     sizes = F.transform(known, lambda t: t["size"])
@@ -73,9 +123,9 @@ def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None
         found = F.concat(F.flatten(ps), F.transform(F.filter(ps, lambda p: F.size(p) > 1), F.flatten))
         return F.when(F.size(ps) > 1, F.concat(found, F.array(F.flatten(F.flatten(ps))))).otherwise(found)
 
-    units = bound(paragraphs, parts)
-    fitting = F.filter(units, lambda w: (F.size(w) - 1 >= F.array_min(sizes) / widest)
-                       & (F.size(w) - 1 <= F.array_max(sizes) * widest) & (F.size(w) >= 2))
+    def fitting(units: Column) -> Column:
+        return F.filter(units, lambda w: (F.size(w) - 1 >= F.array_min(sizes) / widest)
+                        & (F.size(w) - 1 <= F.array_max(sizes) * widest) & (F.size(w) >= 2))
 
     def best(words: Column) -> Column:
         n = F.size(words) - 1
@@ -84,7 +134,20 @@ def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None
             (2 * F.size(F.array_intersect(pairs, t["bigrams"])) / (n + t["size"])).alias("score"),
             t["licence"].alias("licence")))))
 
-    return F.filter(F.transform(fitting, best), lambda m: F.coalesce(m["score"] >= min_dice, F.lit(False)))
+    def notices(units: Column) -> Column:
+        return F.filter(F.transform(fitting(units), best), lambda m: F.coalesce(m["score"] >= min_dice, F.lit(False)))
+
+    def with_windows(whole: Column, amid: Column) -> Column:
+        licences = lambda ms: F.transform(ms, lambda m: m["licence"])
+        return F.concat(whole, F.transform(F.array_except(licences(amid), licences(whole)), lambda x: F.array_max(
+            F.filter(amid, lambda m: m["licence"] == x))))
+
+    def found(ps: Column) -> Column:
+        amid = notices(bound(F.flatten(F.flatten(ps)), lambda words: _windows(words, templates, min_dice)))
+        return bound(F.struct(notices(parts(ps)).alias("whole"), amid.alias("amid")),
+                     lambda both: with_windows(both["whole"], both["amid"]))
+
+    return bound(paragraphs, found)
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

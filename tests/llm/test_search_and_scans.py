@@ -2,12 +2,13 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldops.llm.licences import scan_licences
+from fieldops.llm.licences import TEMPLATES, scan_licences
 from fieldops.llm.url_rules import RuleFile, digest_array, host_of, path_of, url_judge
 from fieldops.llm.vector_search import scaled, top_k
 from fieldops.llm.warc_derivatives import derive_records, digest, readable_text, serialized
@@ -91,6 +92,17 @@ def test_licence_notices(spark):
     assert all(r.licence is None and r.licences == [] and r.n_notices == 0 for r in rows[6:])
 
 
+def test_licence_notices_amid_prose(spark):
+    grant = next(w for name, w in TEMPLATES if name == "MIT" and "sublicense" in w)
+    full = {name: w for name, w in TEMPLATES if "any later version" in w or name == "ISC"}
+    texts = {"MIT": grant, "proprietary": "Copyright (c) 2024 X. All rights reserved.", **full}
+    amid = [f"{prose('en', 30, i)} {text} {prose('en', 30, 90 + i)}".replace("\n", " ") for i, text in enumerate(texts.values())]
+    wrapped = "\n".join(textwrap.wrap(grant, 60))
+    rows = sorted(scan_licences(documents(spark, [*amid, *texts.values(), wrapped])).collect())
+    assert len(full) == 6
+    assert [r.licences for r in rows] == [[name] for name in [*texts, *texts, "MIT"]]
+
+
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><script>var t='</p>';</script>"
         "<h1>Head</h1><p>One <b>bold</b> word<br>next &lt;line&gt;</p><!-- gone --></body></html>")
 
