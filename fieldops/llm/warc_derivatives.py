@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,8 +50,28 @@ def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, fields, payload
 
 
-def _decoded(payload: bytes, fields: dict[str, str]) -> bytes:
-    """The payload without transfer and content codings; as far as it can be read if it is damaged."""
+def _inflated(data: bytes, window: int) -> bytes:
+    """All members of compressed data; of a damaged one what comes before the damage."""
+    parts = []
+    while data:
+        reader = zlib.decompressobj(window)
+        try:
+            parts.append(reader.decompress(data))
+        except zlib.error:
+            reader = zlib.decompressobj(window)
+            with suppress(zlib.error):
+                for i in range(len(data)):
+                    parts.append(reader.decompress(data[i:i + 1]))
+            break
+        data = reader.unused_data if window > 0 else b""
+    return b"".join(parts)
+
+
+def _decoded(payload: bytes, fields: dict[str, str]) -> bytes | None:
+    """The payload without transfer and content codings; as far as it can be read if it is damaged.
+
+    None if it has a content coding other than gzip and deflate.
+    """
     if "chunked" in fields.get("transfer-encoding", "").lower():
         parts, rest = [], payload
         while match := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n", rest):
@@ -58,11 +79,13 @@ def _decoded(payload: bytes, fields: dict[str, str]) -> bytes:
             parts.append(rest[match.end():match.end() + size])
             rest = rest[match.end() + size:] if size else b""
         payload = b"".join(parts)
-    if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            payload = zlib.decompressobj(47).decompress(payload)
-        except zlib.error:
-            return b""
+    for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        coding = coding.strip()
+        if coding in ("gzip", "x-gzip", "deflate"):
+            # Some servers send deflate without its header.
+            payload = _inflated(payload, 47) or (_inflated(payload, -15) if coding == "deflate" else b"")
+        elif coding not in ("", "identity"):
+            return None
     return payload
 
 
@@ -86,12 +109,13 @@ def derive(source: dict[str, str], block: bytes) -> list[tuple[dict[str, str], b
              ("source-payload-digest", source.get("WARC-Payload-Digest") or digest(payload)),
              ("source-block-digest", source.get("WARC-Block-Digest") or digest(block))]
     text = None
-    if kind.startswith("text/") or "html" in kind:
+    data = _decoded(payload, named) if kind.startswith("text/") or "html" in kind else None
+    if data is not None:
         charset = _CHARSET.search(kind)
         try:
-            page = _decoded(payload, named).decode(charset[1] if charset else "utf-8", "replace")
+            page = data.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
-            page = _decoded(payload, named).decode("utf-8", "replace")
+            page = data.decode("utf-8", "replace")
         title = _TITLE.search(page) if "html" in kind else None
         if title:
             about.append(("title", " ".join(html.unescape(_TAG.sub("", title[1])).split())))
@@ -114,7 +138,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``source_id`` (a number of the caller's, passed on), ``headers``
     (the record's WARC headers) and ``block`` (the whole HTTP response). Records of
-    other types are passed over. A response that is not text gets metadata only; a
+    other types are passed over. A response that is not text, or in a coding that cannot be read, gets metadata only; a
     NULL block counts as empty; headers that the source lacks are left out. Repeated
     responses give repeated records. Returns ``source_id``, ``headers``, ``block``.
     """

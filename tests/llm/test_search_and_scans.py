@@ -1,8 +1,10 @@
 """Vector search, url rules, licence notices and WARC records against plain versions."""
 
+import gzip
 import random
 import re
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldops.llm.licences import TEMPLATES, scan_licences
 from fieldops.llm.url_rules import RuleFile, digest_array, host_of, path_of, url_judge
 from fieldops.llm.vector_search import scaled, top_k
-from fieldops.llm.warc_derivatives import derive_records, digest, readable_text, serialized
+from fieldops.llm.warc_derivatives import derive, derive_records, digest, readable_text, serialized
 from made_up import ODD_TEXTS, documents, prose
 
 
@@ -131,3 +133,19 @@ def test_warc_records_round_trip(spark):
 
 def test_readable_text_of_broken_pages():
     assert readable_text("") == "" and readable_text("<p>a<p>b<") == "a\nb<" and readable_text("1 < 2") == "1 < 2"
+
+
+def test_content_codings():
+    text = " ".join(str(i * i) for i in range(5000))
+    packed = gzip.compress(text.encode())
+    damaged = packed[:6000] + b"\xff" * 400       # made up for this test
+
+    def conversion(coding, payload):
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {coding}\r\n\r\n".encode() + payload
+        return [block.decode() for headers, block in derive({}, http) if headers["WARC-Type"] == "conversion"]
+
+    assert conversion("gzip", packed + gzip.compress(b" more")) == [text + " more"]
+    assert conversion("deflate", zlib.compress(text.encode())) == [text]
+    assert conversion("deflate", zlib.compress(text.encode(), wbits=-15)) == [text]
+    assert conversion("gzip", damaged)[0][:8000] == text[:8000]
+    assert conversion("br", b"\x0b\x02\x80text\x03") == []
