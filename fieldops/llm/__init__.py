@@ -11,6 +11,9 @@
 * ``licences``          -- licence notices by Dice coefficient
 * ``language_id``       -- a bidirectional recurrent network over bytes
 * ``warc_derivatives``  -- metadata and plain-text records from crawl responses
+* ``merkle_manifest``   -- a root digest of the dataset and every row's path to it
+* ``conversation_trie`` -- prefixes that conversations share
+* ``lattice_duplicates`` -- near-duplicate vectors by lattice hashing
 
 ``queries`` runs each of them over the tables of one folder.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm.language_id import language_of, train_language_model
+from fieldops.llm.lattice_duplicates import similar_vectors
 from fieldops.llm.licences import scan_licences
 from fieldops.llm.near_duplicates import Threshold, near_duplicate_groups
 from fieldops.llm.packing import pack
@@ -61,6 +62,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(vectors, F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every vector among those of its label with a cosine of at least 0.98."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector")))
+
+
 # What the crawl takes in: English pages of example.com only below www, no Spanish or French ones of .net hosts.
 CRAWL_RULES = {
     "com/": "allow",
