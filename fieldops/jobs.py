@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
-from fieldops.plans import curation, pest, quality, service, trends
+from fieldops.plans import curation, entries, pairing, pest, quality, service, trends, visit_rates
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.storage import new_run, read_back, run_output_path, write_table
 from fieldops.sources.tables import Tables, check_every_file
@@ -335,6 +335,18 @@ def baiting_outcomes(spark, tables_dir) -> DataFrame:
     return trends.baiting_outcomes(t.sites, t.inspections, t.work_orders, t.booked_hours, t.order_objects)
 
 
+def rodent_return_curve(spark, tables_dir) -> DataFrame:
+    """How long baited sites stay free of burrows, per mitigation zone."""
+    t = Tables(spark, tables_dir)
+    return trends.rodent_return_curve(t.sites, t.inspections, t.work_orders, t.booked_hours, t.order_objects)
+
+
+def inspection_audit_pairs(spark, tables_dir, gap: int = pairing.DEFAULT_GAP) -> DataFrame:
+    """Each site's inspections beside the independent audits closest to them."""
+    t = Tables(spark, tables_dir)
+    return pairing.inspection_audit_pairs(t.sites, t.inspections, t.audits, t.audit_hazards, gap)
+
+
 def parent_subtotals(spark, tables_dir, start=S, end=E) -> DataFrame:
     return pest.parent_subtotals(*_pest_inputs(Tables(spark, tables_dir)), start, end)
 
@@ -350,6 +362,31 @@ def pest_control_report_corrected(spark, tables_dir, start=S, end=E) -> DataFram
                                     count_labour_once=True, zero_when_idle=True)
 
 
+# --- the task log itself --------------------------------------------------------------------
+
+def work_report_coverage(spark, tables_dir) -> DataFrame:
+    """Which reports count each month's work, and which miss it."""
+    t = Tables(spark, tables_dir)
+    return entries.work_report_coverage(t.daily_tasks, t.calendar, t.properties, t.sla_history, t.sites)
+
+
+def weekly_entry_nowcast(spark, tables_dir, cutoff: datetime = quality.DEFAULT_CUTOFF) -> DataFrame:
+    """Entries per district and week, with an estimate of those that are still to come."""
+    t = Tables(spark, tables_dir)
+    return entries.weekly_entry_nowcast(t.daily_tasks, t.properties, t.calendar, cutoff)
+
+
+def frequent_note_phrases(spark, tables_dir) -> DataFrame:
+    """Phrases that crews write often in each district's task notes."""
+    t = Tables(spark, tables_dir)
+    return entries.frequent_note_phrases(t.daily_tasks, t.properties)
+
+
+def visit_rate_changes(spark, tables_dir, penalty: float = visit_rates.DEFAULT_PENALTY) -> DataFrame:
+    """When each property's weekly visits changed for good, and from what rate to what."""
+    return visit_rates.visit_rate_changes(Tables(spark, tables_dir).daily_tasks, penalty)
+
+
 # --- data quality ---------------------------------------------------------------------------
 
 def duplicate_task_entries(spark, tables_dir, table_path: str | None = None) -> DataFrame:
@@ -365,6 +402,11 @@ def sla_level_periods(spark, tables_dir) -> DataFrame:
     return quality.sla_level_periods(Tables(spark, tables_dir).sla_history)
 
 
+def sla_resolved_periods(spark, tables_dir) -> DataFrame:
+    """The one service level in force for each property on each day."""
+    return quality.sla_resolved_periods(Tables(spark, tables_dir).sla_history)
+
+
 def sla_version_conflicts(spark, tables_dir) -> DataFrame:
     return quality.sla_version_conflicts(Tables(spark, tables_dir).sla_history)
 

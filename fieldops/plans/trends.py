@@ -15,6 +15,22 @@ from fieldops.plans.pest import (
     order_min_level_objects, rodent_work_orders, rollup_measures, work_totals)
 
 
+def _inspected_and_baited(sites: DataFrame, inspections: DataFrame, work_orders: DataFrame, booked_hours: DataFrame,
+                          order_objects: DataFrame, activity: int) -> DataFrame:
+    """Each site's days with a completed inspection (``burrows``) or credited baiting (``hours``), else NULL."""
+    inspected = (inspected_days(inspections.filter(F.col("inspection_date").isNotNull()))
+                 .join(sites.select("omppropid"), "omppropid", "left_semi")
+                 .select("omppropid", "day", "burrows"))
+    orders = rodent_work_orders(work_orders).select(
+        F.col("evt_code").alias("boo_event"), code_key(F.col("evt_code")).alias("event"))
+    credited = order_min_level_objects(order_objects, sites).select("event", "omppropid").distinct()
+    baited = (labour_totals(booked_hours, "boo_event", "day", activity=activity)
+              .join(orders, "boo_event").join(credited, "event")
+              .groupBy("omppropid", "day").agg(F.sum(F.coalesce("hours", F.lit(0))).alias("hours")))
+    return (inspected.unionByName(baited, allowMissingColumns=True)
+            .groupBy("omppropid", "day").agg(F.max("burrows").alias("burrows"), F.max("hours").alias("hours")))
+
+
 def baiting_outcomes(sites: DataFrame, inspections: DataFrame, work_orders: DataFrame,
                      booked_hours: DataFrame, order_objects: DataFrame,
                      activity: int = BAITING_ACTIVITY) -> DataFrame:
@@ -28,17 +44,7 @@ def baiting_outcomes(sites: DataFrame, inspections: DataFrame, work_orders: Data
     Columns: omppropid, inspected_on, next_inspected_on, burrows_before,
     burrows_after, days_baited, hours_baited.
     """
-    inspected = (inspected_days(inspections.filter(F.col("inspection_date").isNotNull()))
-                 .join(sites.select("omppropid"), "omppropid", "left_semi")
-                 .select("omppropid", "day", "burrows"))
-    orders = rodent_work_orders(work_orders).select(
-        F.col("evt_code").alias("boo_event"), code_key(F.col("evt_code")).alias("event"))
-    credited = order_min_level_objects(order_objects, sites).select("event", "omppropid").distinct()
-    baited = (labour_totals(booked_hours, "boo_event", "day", activity=activity)
-              .join(orders, "boo_event").join(credited, "event")
-              .groupBy("omppropid", "day").agg(F.sum(F.coalesce("hours", F.lit(0))).alias("hours")))
-    days = (inspected.unionByName(baited, allowMissingColumns=True)
-            .groupBy("omppropid", "day").agg(F.max("burrows").alias("burrows"), F.max("hours").alias("hours")))
+    days = _inspected_and_baited(sites, inspections, work_orders, booked_hours, order_objects, activity)
     so_far = Window.partitionBy("omppropid").orderBy("day")
     since = F.last(F.when(F.col("burrows").isNotNull(), F.col("day")), ignorenulls=True).over(so_far)
     spells = (days.withColumn("inspected_on", since).groupBy("omppropid", "inspected_on")
@@ -53,6 +59,37 @@ def baiting_outcomes(sites: DataFrame, inspections: DataFrame, work_orders: Data
                     "days_baited", "hours_baited"))
 
 
+def rodent_return_curve(sites: DataFrame, inspections: DataFrame, work_orders: DataFrame,
+                        booked_hours: DataFrame, order_objects: DataFrame,
+                        activity: int = BAITING_ACTIVITY) -> DataFrame:
+    """How long baited sites stay free of burrows, per mitigation zone (a Kaplan-Meier estimate).
+
+    A spell runs from a baiting day to the first later inspection that finds burrows, as long as the
+    site is not baited again before it. If no inspection up to the next baiting day finds any, the
+    last one ends the spell as censored: the site was free for at least that long. Baiting without
+    a later inspection says nothing and is left out.
+
+    One row per zone and length at which a spell ended in a return. ``at_risk`` counts the spells at
+    least that long, ``burrow_free`` is the estimated share of sites still free after ``days``.
+
+    Columns: nrr_name, days, at_risk, returned, burrow_free.
+    """
+    days = _inspected_and_baited(sites, inspections, work_orders, booked_hours, order_objects, activity)
+    earlier = Window.partitionBy("omppropid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    baited_on = F.last(F.when(F.col("hours").isNotNull(), F.col("day")), ignorenulls=True).over(earlier)
+    back = F.min(F.when(F.col("burrows") > 0, F.col("day")))
+    spells = (days.withColumn("baited_on", baited_on).filter("burrows IS NOT NULL AND baited_on IS NOT NULL")
+              .groupBy("omppropid", "baited_on")
+              .agg(F.datediff(F.coalesce(back, F.max("day")), F.col("baited_on")).alias("days"), back.isNotNull().alias("back")))
+    lengths = (spells.join(sites.select("omppropid", "nrr_name"), "omppropid").groupBy("nrr_name", "days")
+               .agg(F.count("*").alias("spells"), F.count_if("back").alias("returned")))
+    as_long = Window.partitionBy("nrr_name").orderBy(F.desc("days"))
+    up_to = Window.partitionBy("nrr_name").orderBy("days")
+    return (lengths.withColumn("at_risk", F.sum("spells").over(as_long)).filter("returned > 0")
+            .withColumn("burrow_free", F.product(1 - F.col("returned") / F.col("at_risk")).over(up_to))
+            .select("nrr_name", "days", "at_risk", "returned", "burrow_free"))
+
+
 def _before_last_day_ends(stamp: Column) -> Column:
     """False for times after midnight on the last day of a month, which the scorecard leaves out."""
     day = F.to_date(stamp)
