@@ -6,6 +6,9 @@ notices wrapped over lines or set in comment marks are found too. Twice the
 common bigrams over all bigrams of both is the score, which sizes alone bound from
 above, so most of them never meet a template.
 
+Notices of different licences often differ in a word or a number. So a notice must hold its template's
+version numbers, and of the words that tell licences apart or deny one exactly those of the template.
+
 Notices amid other prose are found in windows as long as a template, laid where the
 text has one of its rare bigrams: so many of them that no notice can lack them all.
 """
@@ -13,6 +16,7 @@ text has one of its rare bigrams: so many of them that no notice can lack them a
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +28,30 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "Affero General Public License as published by the Free Software Foundation, either version 3 of "
                  "the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                     "and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation; either version 2 of "
                 "the License, or (at your option) any later version."),
@@ -46,6 +64,7 @@ TEMPLATES = [
     ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
                  "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
                  "the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
                  "the License, or (at your option) any later version."),
@@ -60,6 +79,12 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved"),
 ]
+# Words that tell licences apart or deny one: a notice has exactly those of its template.
+TELLING = ["affero", "alike", "commercial", "derivatives", "lesser", "library", "nc", "nd", "never", "no", "noderivatives",
+           "noderivs", "non", "noncommercial", "not", "sa", "share", "sharealike"]
+DENIALS = ["never", "no", "not"]
+# A licence whose text holds all of another one's conditions, which then say nothing.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 MIN_DICE = 0.8
 
 
@@ -75,8 +100,11 @@ def _words(wording: str) -> list[str]:
 def _template(licence: str, wording: str) -> Column:
     words = _words(wording)
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-    return F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, pairs)).alias("bigrams"),
-                    F.lit(len(words) - 1).alias("size"))
+    strings = lambda found: F.array(*map(F.lit, found)).cast("array<string>")
+    return F.struct(F.lit(licence).alias("licence"), strings(pairs).alias("bigrams"), F.lit(len(words) - 1).alias("size"),
+                    strings([p for p in pairs if p.split(" ")[1][0].isdigit()]).alias("numbers"),
+                    strings([w for w in TELLING if w in words]).alias("own"),
+                    strings([w for w in TELLING if w not in words]).alias("rivals"))
 
 
 def _windows(words: Column, templates: list[tuple[str, str]], min_dice: float) -> Column:
@@ -97,6 +125,8 @@ def _windows(words: Column, templates: list[tuple[str, str]], min_dice: float) -
     laid = F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(
         F.filter(known, lambda k: k["pair"] == pair(i)),
         lambda k: F.struct(F.greatest(i - k["at"], F.lit(0)).alias("start"), k["length"].alias("length"))))))
+    denied = lambda x: F.coalesce(F.get(words, x["start"] - 1).isin(DENIALS), F.lit(False))
+    laid = F.filter(laid, lambda x: ~denied(x))
     return F.when((F.size(words) > 1) & F.arrays_overlap(words, firsts), F.transform(
         laid, lambda x: F.slice(words, x["start"] + 1, x["length"]))).otherwise(F.array().cast("array<array<string>>"))
 
@@ -130,12 +160,17 @@ def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None
     def best(words: Column) -> Column:
         n = F.size(words) - 1
         near = lambda t: (n <= t["size"] * widest) & (t["size"] <= n * widest)
-        return bound(_bigrams(words), lambda pairs: F.array_max(F.transform(F.filter(known, near), lambda t: F.struct(
-            (2 * F.size(F.array_intersect(pairs, t["bigrams"])) / (n + t["size"])).alias("score"),
-            t["licence"].alias("licence")))))
+        dice = lambda pairs, t: 2 * F.size(F.array_intersect(pairs, t["bigrams"])) / (n + t["size"])
+        same = lambda pairs, m: ((F.size(F.array_except(m["of"]["numbers"], pairs)) == 0)
+                                 & (F.size(F.array_except(m["of"]["own"], words)) == 0)
+                                 & ~F.arrays_overlap(words, m["of"]["rivals"]))
+        scored = lambda pairs: F.filter(F.transform(F.filter(known, near), lambda t: F.struct(
+            dice(pairs, t).alias("score"), t.alias("of"))), lambda m: (m["score"] >= min_dice) & same(pairs, m))
+        return bound(_bigrams(words), lambda pairs: F.array_max(F.transform(
+            scored(pairs), lambda m: F.struct(m["score"].alias("score"), m["of"]["licence"].alias("licence")))))
 
     def notices(units: Column) -> Column:
-        return F.filter(F.transform(fitting(units), best), lambda m: F.coalesce(m["score"] >= min_dice, F.lit(False)))
+        return F.filter(F.transform(fitting(units), best), lambda m: m.isNotNull())
 
     def with_windows(whole: Column, amid: Column) -> Column:
         licences = lambda ms: F.transform(ms, lambda m: m["licence"])
@@ -147,7 +182,16 @@ def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None
         return bound(F.struct(notices(parts(ps)).alias("whole"), amid.alias("amid")),
                      lambda both: with_windows(both["whole"], both["amid"]))
 
-    return bound(paragraphs, found)
+    def names(licence: str) -> Callable[[Column], Column]:
+        return lambda m: m["licence"] == licence
+
+    def without_extended(notices: Column) -> Column:
+        for licence, other in EXTENDED.items():
+            more = F.exists(notices, names(other))
+            notices = F.when(more, F.filter(notices, lambda m: ~names(licence)(m))).otherwise(notices)
+        return notices
+
+    return bound(bound(paragraphs, found), without_extended)
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import gzip
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldops.llm.licences import TEMPLATES, scan_licences
+from fieldops.llm.licences import DENIALS, EXTENDED, MIN_DICE, TELLING, TEMPLATES, scan_licences
 from fieldops.llm.url_rules import RuleFile, digest_array, host_of, path_of, url_judge
 from fieldops.llm.vector_search import scaled, top_k
 from fieldops.llm.warc_derivatives import derive, derive_records, digest, readable_text, serialized
@@ -101,10 +102,67 @@ def test_licence_notices_amid_prose(spark):
     amid = [f"{prose('en', 30, i)} {text} {prose('en', 30, 90 + i)}".replace("\n", " ") for i, text in enumerate(texts.values())]
     wrapped = "\n".join(textwrap.wrap(grant, 60))
     rows = sorted(scan_licences(documents(spark, [*amid, *texts.values(), wrapped])).collect())
-    assert len(full) == 6
+    assert len(full) == 6 and "BSD-2-Clause" not in full
     assert [r.licences for r in rows] == [[name] for name in [*texts, *texts, "MIT"]]
 
 
+BSD = ["""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:""", """1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer.""", """2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.""",
+       """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.""",
+       """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES
+ARE DISCLAIMED."""]
+CREATIVE = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+ALIKE = {
+    CREATIVE.format(""): "CC-BY-4.0", CREATIVE.format("-ShareAlike"): "CC-BY-SA-4.0",
+    CREATIVE.format("-NonCommercial"): "CC-BY-NC-4.0", CREATIVE.format("-Non Commercial"): None,
+    CREATIVE.format("-NonCommercial-NoDerivatives"): "CC-BY-NC-ND-4.0",
+    CREATIVE.format("-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0", CREATIVE.format("-NoDerivatives"): "CC-BY-ND-4.0",
+    CREATIVE.format("").replace(" is ", " is not "): None, CREATIVE.format("").replace("4.0", "3.0"): None,
+    "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+    "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+    "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+    "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+    "It was not released under the MIT License": None,
+    BSD[0]: None, "\n\n".join(BSD): "BSD-3-Clause", "\n\n".join(BSD[:3] + BSD[4:]): "BSD-2-Clause",
+}
+
+
+def test_notices_that_differ_in_a_word(spark):
+    amid = [f"{prose('en', 30, i)}\n\n{text}\n\n{prose('en', 30, 50 + i)}" for i, text in enumerate(ALIKE)]
+    rows = sorted(scan_licences(documents(spark, [*ALIKE, *amid])).collect())
+    wanted = [[licence] if licence else [] for licence in ALIKE.values()]
+    assert [r.licences for r in rows] == wanted * 2
+
+
+def plain_licences(text):
+    """Licences by every run of words as long as a template, without any shortcut."""
+    words, found = re.findall(r"[^\W_]+", text.lower()), set()
+    for licence, wording in TEMPLATES:
+        own = re.findall(r"[^\W_]+", wording.lower())
+        pairs = set(zip(own, own[1:]))
+        for at in range(len(words) - len(own) + 1):
+            run = words[at:at + len(own)]
+            have = set(zip(run, run[1:]))
+            if (len(have & pairs) >= MIN_DICE * (len(own) - 1) and all(p in have for p in pairs if p[1][0].isdigit())
+                    and set(TELLING) & set(own) == set(TELLING) & set(run) and not {*words[max(0, at - 1):at]} & set(DENIALS)):
+                found.add(licence)
+    return sorted(found - {a for a, b in EXTENDED.items() if b in found})
+
+
+def test_mixes_of_notices_and_prose_match_a_plain_search(spark):
+    rng = random.Random(4)
+    texts = []
+    for i in range(60):
+        parts = [prose("en", rng.randint(1, 40), i), *rng.sample([w for _, w in TEMPLATES], rng.randint(0, 2)), prose("es", 20, i)]
+        texts.append(rng.choice([" ", "\n", "\n\n"]).join(parts))
+    rows = sorted(scan_licences(documents(spark, texts)).collect())
+    assert [r.licences for r in rows] == [plain_licences(t) for t in texts]
+    assert sum(map(bool, map(plain_licences, texts))) > 20
+
+
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><script>var t='</p>';</script>"
         "<h1>Head</h1><p>One <b>bold</b> word<br>next &lt;line&gt;</p><!-- gone --></body></html>")
 
@@ -135,6 +193,33 @@ def test_readable_text_of_broken_pages():
     assert readable_text("") == "" and readable_text("<p>a<p>b<") == "a\nb<" and readable_text("1 < 2") == "1 < 2"
 
 
+@pytest.mark.parametrize("unclosed", ["<script> ", "<!-- ", "<a ", "<title>", "<svg <style>", "&lt;", "</p"])
+def test_long_broken_pages_take_seconds(unclosed):
+    page = unclosed * (5_000_000 // len(unclosed))
+    started = time.process_time()
+    derive({}, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page.encode())
+    small = b"1\r\nx\r\n" * 700_000 + b"0\r\n\r\n"
+    derive({}, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + small)
+    derive({}, b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(b"x") * 50_000)
+    assert time.process_time() - started < 30
+
+
+def test_hidden_elements_end_where_they_are_closed():
+    assert readable_text("a<script>b</script >c<STYLE>d</style>e<!-- <script> -->f<script>g") == "a c e fg"
+    assert readable_text("a<style>b</script>c<!--d<style>e</style>f") == "a f"
+
+
+def test_charset_of_the_page_itself():
+    def text(kind, page):
+        found = derive({}, f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\n\r\n".encode() + page)
+        return found[1][1].decode()
+    page = "<head><meta name=x><meta charset='windows-1251'></head>Привет".encode("windows-1251")
+    assert text("text/html", page) == "Привет"
+    old = "<meta http-equiv=Content-Type content='text/html; charset=ISO-8859-1'>é".encode("latin-1")
+    assert text("text/html", old) == "é" and text("text/html; charset=latin-1", page) != "Привет"
+    assert text("text/html", "<meta charset=made-up>é".encode()) == "é"
+
+
 def test_content_codings():
     text = " ".join(str(i * i) for i in range(5000))
     packed = gzip.compress(text.encode())
