@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 RECORDS = "source_id long, headers map<string,string>, block binary"
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b[^>]*>.*?</\1\s*>", re.I | re.S)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|svg)\b[^>]*>)", re.I)
+_TITLE = re.compile(r"<()(title)\b[^>]*>", re.I)
 _BREAK = re.compile(r"<(?:/?(?:address|article|aside|blockquote|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header"
                     r"|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul|title|head|body)|br)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_META = re.compile(rb"<meta\b[^>]*", re.I)
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n")
+HEAD_BYTES = 4096           # of a page, in which its own charset stands
+PIECE_BYTES = 1 << 14       # decompressed at once
 
 
 def digest(data: bytes) -> str:
@@ -35,9 +39,33 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def elements(page: str, opening: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
+    """Start, inner start, inner end and end of each closed element, or comment, that ``opening`` finds.
+
+    The page is read forwards once. After a kind of element was found not to be closed any more, others of
+    its kind are passed over without another search.
+    """
+    at, unclosed = 0, set()
+    while found := opening.search(page, at):
+        kind, at = (found[1] or found[2]).lower(), found.end()
+        if kind not in unclosed:
+            closing = re.compile("-->" if kind == "!--" else rf"</{kind}\s*>", re.I).search(page, at)
+            if closing:
+                yield found.start(), found.end(), closing.start(), closing.end()
+                at = closing.end()
+            else:
+                unclosed.add(kind)
+
+
 def readable_text(page: str) -> str:
     """What a reader sees of an HTML page, one line per block, without blank lines."""
-    shown = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    last = page.rfind(">") + 1      # no tag ends behind it, so none needs to be looked for there
+    page, rest = page[:last], page[last:]
+    parts, at = [], 0
+    for start, _, _, end in elements(page, _HIDDEN):
+        parts += [page[at:start], " "]
+        at = end
+    shown = _TAG.sub("", _BREAK.sub("\n", "".join([*parts, page[at:]]))) + rest
     lines = (" ".join(line.split()) for line in html.unescape(shown).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -52,18 +80,21 @@ def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
 
 def _inflated(data: bytes, window: int) -> bytes:
     """All members of compressed data; of a damaged one what comes before the damage."""
-    parts = []
-    while data:
-        reader = zlib.decompressobj(window)
+    parts, at, reader = [], 0, zlib.decompressobj(window)
+    while at < len(data):
+        piece, before = data[at:at + PIECE_BYTES], reader.copy()
         try:
-            parts.append(reader.decompress(data))
+            parts.append(reader.decompress(piece))
         except zlib.error:
-            reader = zlib.decompressobj(window)
             with suppress(zlib.error):
-                for i in range(len(data)):
-                    parts.append(reader.decompress(data[i:i + 1]))
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i:i + 1]))
             break
-        data = reader.unused_data if window > 0 else b""
+        at += len(piece) - len(reader.unused_data)
+        if reader.eof:
+            if window < 0:
+                break
+            reader = zlib.decompressobj(window)
     return b"".join(parts)
 
 
@@ -73,11 +104,10 @@ def _decoded(payload: bytes, fields: dict[str, str]) -> bytes | None:
     None if it has a content coding other than gzip and deflate.
     """
     if "chunked" in fields.get("transfer-encoding", "").lower():
-        parts, rest = [], payload
-        while match := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n", rest):
-            size = int(match[1], 16)
-            parts.append(rest[match.end():match.end() + size])
-            rest = rest[match.end() + size:] if size else b""
+        parts, at = [], 0
+        while (match := _CHUNK.match(payload, at)) and (size := int(match[1], 16)):
+            at = match.end() + size
+            parts.append(payload[match.end():at])
         payload = b"".join(parts)
     for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
         coding = coding.strip()
@@ -89,6 +119,17 @@ def _decoded(payload: bytes, fields: dict[str, str]) -> bytes | None:
     return payload
 
 
+def _page(data: bytes, kind: str) -> str:
+    """The text of a page in the charset of its HTTP header, or else the one that it names itself, or else UTF-8."""
+    named = _CHARSET.search(kind)
+    if not named and "html" in kind:
+        named = next(filter(None, (_CHARSET.search(tag[0].decode("latin-1")) for tag in _META.finditer(data[:HEAD_BYTES]))), None)
+    try:
+        return data.decode(named[1] if named else "utf-8", "replace")
+    except LookupError:
+        return data.decode("utf-8", "replace")
+
+
 def _record(kind: str, source: dict[str, str], content_type: str, block: bytes) -> tuple[dict[str, str], bytes]:
     """A derived record; its id follows from the source's, so a repeated run gives the same."""
     origin = source.get("WARC-Record-ID", "")
@@ -111,14 +152,10 @@ def derive(source: dict[str, str], block: bytes) -> list[tuple[dict[str, str], b
     text = None
     data = _decoded(payload, named) if kind.startswith("text/") or "html" in kind else None
     if data is not None:
-        charset = _CHARSET.search(kind)
-        try:
-            page = data.decode(charset[1] if charset else "utf-8", "replace")
-        except LookupError:
-            page = data.decode("utf-8", "replace")
-        title = _TITLE.search(page) if "html" in kind else None
+        page = _page(data, kind)
+        title = next(elements(page[:page.rfind(">") + 1], _TITLE), None) if "html" in kind else None
         if title:
-            about.append(("title", " ".join(html.unescape(_TAG.sub("", title[1])).split())))
+            about.append(("title", " ".join(html.unescape(_TAG.sub("", page[title[1]:title[2]])).split())))
         text = readable_text(page) if "html" in kind else page
     fields_block = "".join(f"{name}: {value}\r\n" for name, value in about).encode()
     records = [_record("metadata", source, "application/warc-fields", fields_block)]
