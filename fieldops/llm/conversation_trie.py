@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.grouping import map_groups
-from fieldops.llm.staging import stage
+from fieldops.llm.staging import broadcast_if_small, stage
 
 PEEL_TURNS = 20_000     # below a node that one task peels
+COMMON_PREFIXES = 1_000_000     # with more than that below them, broadcast at most (24 MB)
 ID_RUN = 12             # bits: ids listed together before a node's list is digested
 
 PATHS = "conv_id long, node binary, path array<binary>, sizes array<long>"
@@ -135,7 +136,9 @@ def _with_tops(items: DataFrame) -> DataFrame:
     prefixes = items.select("node", "least", (F.size("path") - 1).alias("depth"), F.posexplode("path").alias("at", "prefix"))
     heavy = (prefixes.groupBy("prefix").agg(F.sum(F.col("depth") - F.col("at")).alias("turns"), F.min("least").alias("above"))
              .filter(F.col("turns") > PEEL_TURNS).drop("turns"))
-    cuts = (prefixes.select("node", "at", "prefix").join(heavy, "prefix").groupBy("node")
+    heavy = stage(heavy, "common-prefixes")
+    # Every conversation has the root among its prefixes, so a join that deals prefixes out would gather them all.
+    cuts = (prefixes.select("node", "at", "prefix").join(broadcast_if_small(heavy, heavy.count(), COMMON_PREFIXES), "prefix").groupBy("node")
             .agg(F.count("*").cast("int").alias("cut"), F.max_by("above", "at").alias("above")))
     return items.join(cuts, "node", "left").withColumn("cut", F.coalesce("cut", F.lit(0)))
 
