@@ -61,7 +61,8 @@ class RuleFile:
         keys = np.fromiter(map(xxhash.xxh64_intdigest, wanted), np.uint64, len(wanted))
         at = np.searchsorted(self.keys, keys)
         found = np.full(len(wanted), -1)
-        for i in np.flatnonzero(np.append(self.keys, 0)[at] == keys) if len(self.keys) else ():
+        last = len(self.keys) - 1
+        for i in np.flatnonzero(self.keys[np.minimum(at, last)] == keys) if last >= 0 else ():
             j = int(at[i])
             while found[i] < 0 and j < len(self.keys) and self.keys[j] == keys[i]:
                 found[i] = j if self.rule(j) == wanted[i] else -1
