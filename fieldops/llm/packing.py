@@ -30,11 +30,14 @@ def bucket_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     best = np.where(np.arange(n + 1) == 0, 0.0, np.inf)
     came_from = []
     for _ in range(buckets):
-        # Total padded tokens if the last range holds the lengths i+1 .. j; the tokens themselves are constant.
-        cost = best[:, None] + np.triu((rows[None, :] - rows[:, None]) * np.append(0, lengths)[None, :], 1)
-        cost[np.tril_indices(n + 1)] = np.inf
-        came_from.append(cost.argmin(axis=0))
-        best = cost.min(axis=0)
+        then, source = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
+        for j in range(1, n + 1):
+            # Total padded tokens if the last range holds the lengths i+1 .. j; the tokens themselves are constant.
+            cost = best[:j] + (rows[j] - rows[:j]) * lengths[j - 1]
+            source[j] = cost.argmin()
+            then[j] = cost[source[j]]
+        came_from.append(source)
+        best = then
     ends, at = [], n
     for step in reversed(came_from):
         ends.append(int(lengths[at - 1]))
@@ -53,7 +56,8 @@ def pack(docs: DataFrame, length: Column | None = None, max_length: int = 2048,
     ``batch`` (from 0 within its bucket) and ``slot`` (from 0 within its batch).
     Batches hold ``tokens_per_batch // padded_length`` pieces, at least one; the
     last batch of a bucket may hold fewer. A document without tokens keeps one row
-    with 0 tokens and no bucket. Rows that repeat an id are packed each.
+    with 0 tokens and no bucket. Rows that repeat an id are packed each, and dealt
+    apart, so that copies meet in a batch only by chance.
     """
     length = word_count(F.col("text")) if length is None else length
     pieces = stage(
@@ -61,13 +65,14 @@ def pack(docs: DataFrame, length: Column | None = None, max_length: int = 2048,
         .select("doc_id", "tokens", F.explode(F.sequence(
             F.lit(0).cast("long"), F.greatest(F.ceil(F.col("tokens") / max_length) - 1, F.lit(0)))).alias("piece"))
         .select("doc_id", "piece", (F.col("piece") * max_length).alias("start"),
-                F.least(F.col("tokens") - F.col("piece") * max_length, F.lit(max_length)).alias("n_tokens")),
+                F.least(F.col("tokens") - F.col("piece") * max_length, F.lit(max_length)).alias("n_tokens"),
+                F.monotonically_increasing_id().alias("number")),
         "pieces")
     # At most one row per length up to max_length, whatever the number of documents.
     histogram = pieces.filter("n_tokens > 0").groupBy("n_tokens").count().orderBy("n_tokens").collect()
     if not histogram:
         none = F.lit(None).cast("long")
-        return pieces.withColumns({"bucket": none, "padded_length": none, "batch": none, "slot": none})
+        return pieces.drop("number").withColumns({"bucket": none, "padded_length": none, "batch": none, "slot": none})
     ends = bucket_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
     total = sum(r[1] for r in histogram)
 
@@ -77,11 +82,11 @@ def pack(docs: DataFrame, length: Column | None = None, max_length: int = 2048,
     upper = F.array(*(F.lit(e).cast("long") for e in ends))
     placed = pieces.withColumn("bucket", F.when(F.col("n_tokens") > 0, sum(
         ((F.col("n_tokens") > e).cast("long") for e in ends), F.lit(0).cast("long")))).withColumn(
-        "share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
+        "share", F.pmod(F.xxhash64("number"), F.lit(shares)))
     ahead = Window.partitionBy("bucket").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     before = (placed.filter("bucket IS NOT NULL").groupBy("bucket", "share").count()
               .select("bucket", "share", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("before")))
-    within = Window.partitionBy("bucket", "share").orderBy("doc_id", "piece")
+    within = Window.partitionBy("bucket", "share").orderBy("number")
     per_batch = F.greatest(F.floor(F.lit(tokens_per_batch) / F.col("padded_length")), F.lit(1))
     place = F.when(F.col("bucket").isNotNull(), F.col("before") + F.col("within") - 1)
     return (placed.withColumn("within", F.row_number().over(within))
