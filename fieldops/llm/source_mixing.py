@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fieldops.llm.staging import stage
 from fieldops.llm.words import bound, word_count
 
+HALF_SIZE = 256     # words: a document of this size is half way from the least to the highest odds
 ROUNDS = 4      # searches for documents that fill the room left
 PICKS = "array<struct<after:long, limit:double, last_bin:long, fit:double, last:struct<size:long, doc_id:long>>>"
 
@@ -46,7 +47,21 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return (filled.withColumn("first", F.min(above).over(everything))
             .withColumn("target", F.coalesce(F.least("limit", F.col("first.level") * F.col("weight")), "limit")
                         .cast("double"))
-            .select("source", "source_size", "documents", "weight", "target"))
+            .select(*sources.columns, "target"))
+
+
+def _lean(size: Column) -> Column:
+    """How far a document's size raises its odds, from 0 to 1."""
+    return size / (size + HALF_SIZE)
+
+
+def inclusion_odds(inclusion: Column, mean_lean: Column, size: Column) -> Column:
+    """How likely a document is drawn: long ones, which hold more context, likelier than short ones.
+
+    ``inclusion`` is the share of its source's words to draw, and ``mean_lean`` the mean of ``_lean`` over these
+    words. So the words expected are that share again, and no odds leave the range from 0 to 1.
+    """
+    return inclusion * (1 + (1 - inclusion) * (_lean(size) - mean_lean))
 
 
 def _rank(inclusion: Column, seed: int) -> Column:
@@ -64,7 +79,8 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
     NULL last, take the ``weights`` in turn. Feed the result to ``copies``.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    lean = F.coalesce(F.sum(F.col("size") * _lean(F.col("size"))) / F.nullif(F.sum("size"), F.lit(0)), F.lit(0.0))
+    sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"), lean.alias("lean"))
                .withColumn("weight", F.get(F.array(*map(F.lit, weights)),
                                            (F.row_number().over(by_name) - 1) % len(weights))))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -88,7 +104,7 @@ def _filled(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """The plan with one more pick per source: documents in rank order that fit into the room left."""
     ranked = (sized.withColumnRenamed("source", "from")
               .join(plan.filter("inclusion > 0 AND room >= 1"), F.col("from").eqNullSafe(F.col("source")))
-              .withColumn("bin", _bin(_rank(F.col("inclusion"), seed), F.col("bins")))
+              .withColumn("bin", _bin(_rank(inclusion_odds(F.col("inclusion"), F.col("lean"), F.col("size")), seed), F.col("bins")))
               .filter("bin > after AND size <= room")
               .select("source", "doc_id", "size", "room", "bin"))
     so_far = Window.partitionBy("source").orderBy("bin")
@@ -118,9 +134,11 @@ def _filled(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 def with_copies(docs: DataFrame, plan: DataFrame, size: Column) -> DataFrame:
     """Add the plan's source row (``mix``) and how often it takes each document (``copies``)."""
     found = plan.first()
-    bin_ = _bin(_rank(F.col("mix.inclusion"), found["seed"] if found else 0), F.col("mix.bins"))
-    mine = F.struct((-size).alias("size"), F.col("doc_id"))
-    extra = bound(F.struct(bin_.alias("bin"), size.alias("size"), mine.alias("key")), lambda d: F.exists(
+    bin_ = lambda n: _bin(_rank(inclusion_odds(F.col("mix.inclusion"), F.col("mix.lean"), n), found["seed"] if found else 0),
+                          F.col("mix.bins"))
+    mine = lambda n: F.struct((-n).alias("size"), F.col("doc_id"))
+    drawn = bound(size, lambda n: F.struct(bin_(n).alias("bin"), n.alias("size"), mine(n).alias("key")))
+    extra = bound(drawn, lambda d: F.exists(
         F.col("mix.picks"), lambda p: (d["bin"] > p["after"]) & (d["size"] <= p["limit"]) & (
             (d["bin"] < p["last_bin"]) | (d["bin"] == p["last_bin"]) & (d["size"] <= p["fit"])
             & F.coalesce(d["key"] <= p["last"], F.lit(False)))))

@@ -2,13 +2,14 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from fieldops.llm.packing import bucket_boundaries, pack
-from fieldops.llm.source_mixing import mix, mixed_sizes
+from fieldops.llm.source_mixing import HALF_SIZE, mix, mixed_sizes
 from made_up import ODD_TEXTS, documents
 
 
@@ -55,6 +56,18 @@ def test_sources_reach_their_targets(docs):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
+def test_long_documents_are_drawn_as_often_as_their_odds_say(spark):
+    short, long, inclusion = 10, 600, 0.5
+    docs = documents(spark, ["w " * (long if i % 2 else short) for i in range(3000)])
+    lean = {n: n / (n + HALF_SIZE) for n in (short, long)}
+    mean = sum(n * lean[n] for n in lean) / sum(lean)
+    rows = mixed_sizes(docs).collect()
+    drawn = {n: sum(r.taken == 2 * n for r in rows if r.size == n) / 1500 for n in lean}
+    for n in lean:
+        assert drawn[n] == pytest.approx(inclusion * (1 + (1 - inclusion) * (lean[n] - mean)), abs=0.05)
+    assert drawn[long] > drawn[short] + 0.1
+
+
 def test_mix_repeats_whole_rows(docs):
     mixed = mix(docs)
     assert mixed.columns == docs.columns
@@ -83,6 +96,23 @@ def test_boundaries_pad_the_least():
             assert len(ends) <= k and padded(ends) == best
 
 
+def test_boundaries_of_many_lengths_need_little_memory():
+    tracemalloc.start()
+    ends = bucket_boundaries(np.arange(1, 4097), np.ones(4096), 2)
+    assert ends == [2048, 4096] and tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
+
+
+def test_copies_meet_in_a_batch_only_by_chance(spark):
+    texts = ["w " * random.Random(i).randint(1, 40) for i in range(1500)]
+    docs = documents(spark, texts)
+    rows = pack(docs.unionAll(docs), max_length=50, buckets=2, tokens_per_batch=400).collect()
+    batches = defaultdict(set)
+    for r in rows:
+        batches[r.doc_id].add((r.bucket, r.batch))
+    assert sum(len(own) == 1 for own in batches.values()) < 0.1 * len(texts)
+
+
 def test_packing_keeps_every_token(docs):
     rows = pack(docs, max_length=50, buckets=4, tokens_per_batch=400).collect()
     pieces, batches = defaultdict(list), defaultdict(list)
