@@ -157,8 +157,9 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, pieces: i
 
     The network is fitted on a bounded sample: of each language the
     ``per_language`` rows whose ids hash lowest, and of each of these ``pieces``
-    stretches at hashed places of its whole text. Rows without a language, text
-    or id teach nothing; with none left there is no model.
+    stretches at hashed places of its whole text. Of rows that repeat an id one
+    teaches. Rows without a language, text or id teach nothing; with none left
+    there is no model.
     """
     labelled = labelled.select("doc_id", "text", "lang")
     named = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select(
@@ -172,8 +173,9 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, pieces: i
                                   F.greatest(F.length("text") - SEGMENT, F.lit(1)))).cast("int")
     sample = (labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
               .join(F.broadcast(picked), F.col("doc_id") == F.col("picked"))   # a bounded sample's ids
-              .select("doc_id", "lang", F.explode(F.array(*(
-                  F.substring("text", start(i), F.lit(SEGMENT)) for i in range(pieces)))).alias("piece"))
+              .select("doc_id", "lang", F.array(*(F.substring("text", start(i), F.lit(SEGMENT)) for i in range(pieces))).alias("pieces"))
+              .groupBy("doc_id").agg(F.min(F.struct("lang", "pieces")).alias("one"))     # of an id's rows, however many
+              .select("doc_id", "one.lang", F.explode("one.pieces").alias("piece"))
               .orderBy("doc_id", "lang", "piece").collect())
     if not sample:
         return None
