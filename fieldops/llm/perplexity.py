@@ -173,6 +173,14 @@ def with_perplexity(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
         score, "doc_id long, lang string, perplexity double, text_key long, trusted boolean, words long")
 
 
+def _distinct(marked: DataFrame) -> DataFrame:
+    """One row per ``text_key``. Only rows that repeat are shuffled with their texts."""
+    keys = stage(marked.groupBy("text_key").count().filter("count > 1").select("text_key"), "repeated-texts")
+    again = broadcast_if_small(keys, keys.count(), BROADCAST_IDS)
+    return marked.join(again, "text_key", "left_anti").unionByName(
+        marked.join(again, "text_key", "left_semi").dropDuplicates(["text_key"]))
+
+
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95,
                      margin: float = 1.5) -> DataFrame:
     """Keep what reads about as well as trusted text of its language.
@@ -184,19 +192,21 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     perplexities. Languages without trusted text, and texts without a language, use
     the spelling model and thresholds of all trusted text. A text without characters
     or words lacks that perplexity and is not kept; without any trusted text nothing is.
+    Rows that repeat both id and text teach the models once, and each is judged as one alone.
     """
     ids = stage(trusted_ids.select("doc_id").filter("doc_id IS NOT NULL").distinct(), "trusted")
     few = broadcast_if_small(ids.withColumn("trusted", F.lit(True)), ids.count(), BROADCAST_IDS)
     marked = (docs.select("doc_id", "text", "lang").join(few, "doc_id", "left")
               .withColumn("trusted", F.coalesce("trusted", F.lit(False)))
               .withColumn("text_key", F.xxhash64("doc_id", "text")))
-    model = train_perplexity_model(marked.filter("trusted"))
+    once = _distinct(marked)
+    model = train_perplexity_model(once.filter("trusted"))
     scored = stage(with_perplexity(marked, model), "perplexities")
-    words = train_word_model(marked.filter("trusted"))
+    words = train_word_model(once.filter("trusted"))
     if words is None:
         scored = scored.withColumn("word_perplexity", F.lit(None).cast("double"))
     else:
-        gains, unseen = word_scores(marked, words[0]), words[1]
+        gains, unseen = word_scores(once, words[0]), words[1]
         # The end of a text is predicted like a word.
         scored = stage(scored.join(gains, "text_key", "left").withColumn("word_perplexity", F.when(
             F.col("words") > 0, F.exp(-unseen - F.coalesce("gain", F.lit(0.0)) / (F.col("words") + 1)))), "word-perplexities")

@@ -76,6 +76,15 @@ def test_perplexity_keeps_prose(spark, corpus):
     assert len(untrusted) == len(rows) and not any(r.kept for r in untrusted)
 
 
+def test_repeated_rows_read_like_one(spark, corpus):
+    trusted = corpus.filter(f"doc_id BETWEEN 10 AND {len(LANGS) - 1}").select("doc_id")
+    thrice = corpus.unionAll(corpus.filter("doc_id IN (1, 2, 30)")).unionAll(corpus.filter("doc_id IN (1, 2, 30)"))
+    alone = {r.doc_id: r for r in judge_perplexity(corpus, trusted).collect()}
+    for r in judge_perplexity(thrice, trusted).collect():
+        for c in ("perplexity", "word_perplexity"):
+            assert r[c] == pytest.approx(alone[r.doc_id][c])
+
+
 def ordered(words, seed):
     """Made-up text in which every word has few successors."""
     rng, at, made = random.Random(seed), 0, []
