@@ -27,6 +27,7 @@ CHAR_BINS = 6       # capitals, digits, symbols, other marks, white space, all e
 MAX_CHAR_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.25
 MIN_WORDS = 50              # shorter texts fail the base rules
+MIN_WORDS_IN_CORPUS = 3     # a short text is no bad one, but fewer words say nothing
 MIN_WORDS_COMPARED = 100    # word histograms of shorter texts say too little
 MAX_REPEATED_PERCENT = 50
 
@@ -80,14 +81,14 @@ def js_distance(p: Column, q: Column) -> Column:
                  lambda d: F.sqrt(F.when(d < 0, 0.0).otherwise(d)))      # rounding can fall below 0
 
 
-def judge_quality(docs: DataFrame, carry: list[str],
-                  common_words: dict[str, list[str]] | None = None) -> DataFrame:
+def judge_quality(docs: DataFrame, carry: list[str], common_words: dict[str, list[str]] | None = None,
+                  min_words: int = MIN_WORDS) -> DataFrame:
     """Measure and judge every text of ``docs`` (``text``, ``lang``).
 
     Returns a struct ``row`` with the columns named in ``carry``, and a struct
     ``quality``: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``char_distance``, ``word_distance``,
-    ``kept``. A text fails the base rules with fewer than 50 words, or if over half
+    ``kept``. A text fails the base rules with fewer than ``min_words`` words, or if over half
     of them lie in repeated three-word windows. One that passes is kept unless it
     lies too far from its language's reference, which is summed over all texts of
     that language that pass. Texts of no language share a reference of their own.
@@ -104,7 +105,7 @@ def judge_quality(docs: DataFrame, carry: list[str],
     chars.append(F.greatest(F.col("word_chars") - sum(chars[:4], F.lit(0)), F.lit(0)))
     known = bound(F.aggregate("common", F.lit(0).cast("long"), lambda total, x: total + x), lambda total: F.concat(
         "common", F.array(F.greatest(F.col("n_words") - total, F.lit(0)))))
-    failed = ((F.col("n_words") < MIN_WORDS)
+    failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     counted = measured.withColumns({"chars": F.array(*chars), "known": known, "base_failed": failed})
 
@@ -125,6 +126,9 @@ def judge_quality(docs: DataFrame, carry: list[str],
         "char_distance", "word_distance", kept.alias("kept")).alias("quality"))
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with their columns as they are."""
-    return judge_quality(docs, docs.columns).filter("quality.kept").select("row.*")
+def keep_good(docs: DataFrame, min_words: int = MIN_WORDS_IN_CORPUS) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with their columns as they are.
+
+    Short texts stay if they read like others of their language, unlike with ``judge_quality``'s own minimum.
+    """
+    return judge_quality(docs, docs.columns, min_words=min_words).filter("quality.kept").select("row.*")

@@ -180,6 +180,12 @@ def test_quality_counts_and_verdicts(spark, corpus):
     assert good.columns == corpus.columns and good.count() == len(LANGS)
 
 
+def test_short_texts_stay_in_the_corpus(spark, corpus):
+    short = documents(spark, [prose("en", 8, 1), prose("es", 30, 2), "!!! ### !!! $$$ ***"], ["en", "es", "en"])
+    kept = keep_good(corpus.unionAll(short.withColumn("doc_id", short.doc_id + 1000))).filter("doc_id >= 1000")
+    assert sorted(r.doc_id for r in kept.collect()) == [1000, 1001]
+
+
 def test_js_distance(spark):
     from pyspark.sql import functions as F
     pairs = [([1, 0], [0, 1]), ([2, 2], [1, 1]), ([3, 1], [1, 3]), ([0, 0], [1, 1])]
