@@ -3,24 +3,19 @@
 A text's histograms of character classes and of its language's common words are
 compared with those of the whole corpus in that language by Jensen-Shannon
 distance. Shouted, symbol-ridden or tabular text and word salad lie far from
-their language's reference.
+their language's reference. Which words are common is learned from the corpus, so
+any language is compared by words, and every text has the same weight in a
+reference, however long it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.staging import stage
 from fieldops.llm.words import WORD_CHAR, bound, words
 
-# Frequent function words per language, the bins of the word histogram.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "ein"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "by"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "una"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "du", "est", "que", "pour", "qui", "dans"],
-}
 WORD_BINS = 16      # the common words and all others
 CHAR_BINS = 6       # capitals, digits, symbols, other marks, white space, all else
 
@@ -45,16 +40,25 @@ def _repeated_words(w: Column) -> Column:
     return F.coalesce(covered, F.lit(0)).cast("long")
 
 
-def _measured(text: Column, lang: Column, common: dict[str, list[str]]) -> Column:
+def common_words(docs: DataFrame) -> DataFrame:
+    """Per ``lang`` of ``docs`` the words of letters only that most of its texts hold, whatever their case.
+
+    Returns ``of`` (the language, also NULL) and ``common_words``, up to ``WORD_BINS`` - 1 of them
+    in alphabetical order. Of equally widespread words the first in that order count.
+    """
+    held = docs.select("lang", F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
+    widest = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return (held.groupBy("lang", "word").count().filter(F.col("word").rlike("^\\p{L}+$"))
+            .withColumn("place", F.row_number().over(widest)).filter(F.col("place") < WORD_BINS)
+            .groupBy(F.col("lang").alias("of")).agg(F.sort_array(F.collect_list("word")).alias("common_words")))
+
+
+def _measured(text: Column, common: Column) -> Column:
     """All counts of one text, as a struct."""
-    any_common = sorted({w for ws in common.values() for w in ws})
-    bins = F.create_map(*(x for k in sorted(common) for x in (
-        F.lit(k), F.array(*map(F.lit, common[k])))))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHAR))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
 
     def of(w: Column) -> Column:
-        found = F.filter(F.transform(w, F.lower), lambda x: x.isin(any_common))
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -65,24 +69,26 @@ def _measured(text: Column, lang: Column, common: dict[str, list[str]]) -> Colum
             count("[\\p{P}\\p{S}&&[^#*$%&|<>]]").alias("n_marks"),
             bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(w).alias("n_repeat_words"),
-            bound(found, lambda f: F.transform(
-                F.try_element_at(bins, F.coalesce(lang, F.lit(""))),
-                lambda c: F.size(F.filter(f, lambda x: x == c)).cast("long"))).alias("common"))
+            bound(F.transform(w, F.lower), lambda x: F.transform(
+                common, lambda c: (F.size(x) - F.size(F.array_remove(x, c))).cast("long"))).alias("common"))
     return bound(words(text), of)
 
 
+def _shares(h: Column) -> Column:
+    """The bins of a histogram as shares of its total; NULL if it is empty."""
+    return bound(F.aggregate(h, F.lit(0.0), lambda total, x: total + x), lambda total: F.when(
+        total > 0, F.transform(h, lambda x: x / total)))
+
+
 def js_distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two histograms of equally many bins; NULL if one is empty."""
-    share = lambda h: bound(F.aggregate(h, F.lit(0.0), lambda total, x: total + x), lambda total: F.when(
-        total > 0, F.transform(h, lambda x: x / total)))
     part = lambda x, y: F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
-    terms = F.zip_with(share(p), share(q), lambda x, y: (part(x, y) + part(y, x)) / 2)
+    terms = F.zip_with(_shares(p), _shares(q), lambda x, y: (part(x, y) + part(y, x)) / 2)
     return bound(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x),
                  lambda d: F.sqrt(F.when(d < 0, 0.0).otherwise(d)))      # rounding can fall below 0
 
 
-def judge_quality(docs: DataFrame, carry: list[str], common_words: dict[str, list[str]] | None = None,
-                  min_words: int = MIN_WORDS) -> DataFrame:
+def judge_quality(docs: DataFrame, carry: list[str], min_words: int = MIN_WORDS) -> DataFrame:
     """Measure and judge every text of ``docs`` (``text``, ``lang``).
 
     Returns a struct ``row`` with the columns named in ``carry``, and a struct
@@ -90,15 +96,16 @@ def judge_quality(docs: DataFrame, carry: list[str], common_words: dict[str, lis
     ``n_repeat_words``, ``base_failed``, ``char_distance``, ``word_distance``,
     ``kept``. A text fails the base rules with fewer than ``min_words`` words, or if over half
     of them lie in repeated three-word windows. One that passes is kept unless it
-    lies too far from its language's reference, which is summed over all texts of
-    that language that pass. Texts of no language share a reference of their own.
-    Without common words for a language, only characters are compared. A NULL text
-    has no words and fails.
+    lies too far from its language's reference, the mean over all texts of that
+    language that pass. Texts of no language share a reference of their own. A NULL
+    text has no words and fails. Rows that repeat are judged, and count, one by one.
     """
+    # Written out, its size is known, so the join need not shuffle the texts by language.
+    common = stage(common_words(docs.select("lang", "text")), "common-words")
     measured = stage(
-        docs.select(F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row"), F.col("lang"),
-                    _measured(F.coalesce("text", F.lit("")), F.col("lang"),
-                              common_words or COMMON_WORDS).alias("m"))
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row"), "lang", "text")
+        .join(common, F.col("lang").eqNullSafe(F.col("of")), "left")
+        .select("row", "lang", _measured(F.coalesce("text", F.lit("")), F.col("common_words")).alias("m"))
         .select("row", "lang", "m.*"), "measured")
     blank = F.col("n_chars") - F.col("word_chars")
     chars = [F.col("n_capitals"), F.col("n_digits"), F.col("n_symbols"), F.col("n_marks"), blank]
@@ -109,11 +116,12 @@ def judge_quality(docs: DataFrame, carry: list[str], common_words: dict[str, lis
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     counted = measured.withColumns({"chars": F.array(*chars), "known": known, "base_failed": failed})
 
-    total = lambda column, n: F.array(*(F.sum(F.get(F.col(column), F.lit(i))) for i in range(n)))
-    # Written out, its size is known, so the join need not shuffle the texts by language.
+    # A language of fewer words than bins leaves the last sums NULL.
+    mean = lambda column, n: F.array_compact(F.array(*(F.avg(F.get(F.col(column), F.lit(i))) for i in range(n))))
     normal = stage(
-        counted.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("of"))
-        .agg(total("chars", CHAR_BINS).alias("normal_chars"), total("known", WORD_BINS).alias("normal_known")),
+        counted.filter(~F.col("base_failed"))
+        .select(F.col("lang").alias("of"), _shares(F.col("chars")).alias("chars"), _shares(F.col("known")).alias("known"))
+        .groupBy("of").agg(mean("chars", CHAR_BINS).alias("normal_chars"), mean("known", WORD_BINS).alias("normal_known")),
         "language-references")
     compared = counted.join(normal, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "char_distance": js_distance(F.col("chars"), F.col("normal_chars")),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,9 +10,9 @@ import pytest
 
 from fieldops.llm.language_id import fit, keep_identified, language_of, train_language_model
 from fieldops.llm.perplexity import judge_perplexity, ngram_codes, train_perplexity_model
-from fieldops.llm.text_quality import js_distance, judge_quality, keep_good
+from fieldops.llm.text_quality import common_words, js_distance, judge_quality, keep_good
 from fieldops.llm.word_model import train_word_model, word_hashes, word_scores
-from made_up import ODD_TEXTS, documents, prose
+from made_up import LANGUAGES, ODD_TEXTS, documents, prose
 
 LANGS = ["en", "es"] * 40
 
@@ -186,6 +187,24 @@ def test_short_texts_stay_in_the_corpus(spark, corpus):
     assert sorted(r.doc_id for r in kept.collect()) == [1000, 1001]
 
 
+def test_common_words_are_those_of_most_texts(spark, corpus):
+    held = {}
+    for r in corpus.collect():
+        found = Counter({w for w in re.split("[ \\t-\\r]+", (r.text or "").lower()) if w.isalpha()})
+        held[r.lang] = held.get(r.lang, Counter()) + found
+    rows = {r.of: r.common_words for r in common_words(corpus).collect()}
+    assert rows == {lang: sorted(sorted(n, key=lambda w: (-n[w], w))[:15]) for lang, n in held.items()}
+
+
+def test_any_language_is_judged_by_words(spark):
+    # A made-up language, and a text of it without any of its common words.
+    texts = [prose("es", 200, i) for i in range(30)]
+    salad = " ".join(w for w in prose("es", 900, 99).split() if w.strip(".") not in LANGUAGES["es"][0])
+    rows = judge_quality(documents(spark, [*texts, salad], ["xx"] * 31), ["doc_id"]).select("row.*", "quality.*").collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(30))
+    assert max(r.char_distance for r in rows) < 0.25 < max(r.word_distance for r in rows)
+
+
 def test_js_distance(spark):
     from pyspark.sql import functions as F
     pairs = [([1, 0], [0, 1]), ([2, 2], [1, 1]), ([3, 1], [1, 3]), ([0, 0], [1, 1])]
