@@ -286,9 +286,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: Threshold = Threshold()) -
     known = sets.filter("doc_id IS NOT NULL AND n_shingles > 0").drop("signatures")
 
     # Equal sets are one text: the smallest id stands for all of them.
-    copies = (known.groupBy("sum1", "sum2", "n_shingles")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last"))
+    # Written out before the join, so that adaptive execution can split the rows of a large group.
+    copies = stage(known.groupBy("sum1", "sum2", "n_shingles")
+                   .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .filter("first < last").drop("last"), "equal-sets")
     copy_links = (known.join(copies, ["sum1", "sum2", "n_shingles"])
                   .filter("doc_id > first").select(F.col("doc_id").alias("b"), F.col("first").alias("a")))
     copy_links = stage(copy_links, "copies")
