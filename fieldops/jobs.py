@@ -9,13 +9,13 @@ named by ``spark.checkpoint.dir`` (or at a new path given to them).
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START, FACT_SPAN_END, FACT_SPAN_START
-from fieldops.plans import curation, entries, pairing, pest, quality, service, trends, visit_rates
+from fieldops.plans import curation, entries, pairing, pest, quality, service, service_hours, trends, visit_rates
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.storage import new_run, read_back, run_output_path, write_table
 from fieldops.sources.tables import Tables, check_every_file
@@ -382,6 +382,17 @@ def frequent_note_phrases(spark, tables_dir) -> DataFrame:
     return entries.frequent_note_phrases(t.daily_tasks, t.properties)
 
 
+def route_entry_sessions(spark, tables_dir, gap: timedelta = entries.SESSION_GAP) -> DataFrame:
+    """The sittings in which each route's entries were typed in, and the work days they cover."""
+    return entries.route_entry_sessions(Tables(spark, tables_dir).daily_tasks, gap)
+
+
+def service_hour_percentiles(spark, tables_dir, start=FACT_SPAN_START, end=FACT_SPAN_END) -> DataFrame:
+    """Hours worked on a visit day, by district and service level: median, 90th and 99th percentile."""
+    t = Tables(spark, tables_dir)
+    return service_hours.service_hour_percentiles(t.daily_tasks, t.sla_history, start, end)
+
+
 def visit_rate_changes(spark, tables_dir, penalty: float = visit_rates.DEFAULT_PENALTY) -> DataFrame:
     """When each property's weekly visits changed for good, and from what rate to what."""
     return visit_rates.visit_rate_changes(Tables(spark, tables_dir).daily_tasks, penalty)

@@ -3,22 +3,24 @@
 * ``work_report_coverage`` -- which reports count which work, and why not.
 * ``weekly_entry_nowcast`` -- recent weeks' entries with the late ones still to come.
 * ``frequent_note_phrases`` -- what crews keep writing in their notes.
+* ``route_entry_sessions`` -- the sittings in which a route's entries were typed in.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.dates import first_of_month, midnight
-from fieldops.functions.text import WORK, equals_ignoring_case
+from fieldops.functions.text import WORK, code_key, equals_ignoring_case
 from fieldops.operators.calendar import calendar_weeks
 from fieldops.plans.quality import DEFAULT_CUTOFF
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 SHARE_OF_NOTES = 0.01
+SESSION_GAP = timedelta(hours=2)
 
 
 def _work(daily_tasks: DataFrame) -> DataFrame:
@@ -137,3 +139,30 @@ def frequent_note_phrases(daily_tasks: DataFrame, properties: DataFrame, share:
     totals = notes.groupBy(F.col("district").alias("_district")).agg(F.count("*").alias("total_notes"))
     return (found.join(F.broadcast(totals), F.col("district").eqNullSafe(F.col("_district")))      # a row per district
             .filter(F.col("nnotes") >= share * F.col("total_notes")).drop("_district"))
+
+
+def route_entry_sessions(daily_tasks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sittings in which each route's entries reached the system, with the work days they cover.
+
+    A sitting ends when nothing arrives for longer than ``gap``. One that covers many days shows work written down from
+    memory. All activities count, a re-sent entry once. Case and trailing spaces of the route make no
+    difference; entries without a route are left out.
+
+    A few routes hold most of the log, so sittings are first found within each route's days and then joined across
+    midnight. That last step sees at most one row per route, day and ``gap``.
+
+    Columns: route, first_entered_at, last_entered_at, nentries, first_day, last_day.
+    """
+    seconds = int(gap.total_seconds())
+    entries = (daily_tasks.filter("route_name IS NOT NULL")
+               .select("task_id", code_key(F.col("route_name")).alias("route"), "entered_at", "date_worked").distinct())
+    within_days = (entries.groupBy("route", F.to_date("entered_at").alias("_day"), F.session_window("entered_at", f"{seconds} seconds"))
+                   .agg(F.min("entered_at").alias("first_entered_at"), F.max("entered_at").alias("last_entered_at"),
+                        F.count("*").alias("nentries"), F.min("date_worked").alias("first_day"), F.max("date_worked").alias("last_day")))
+    in_order = Window.partitionBy("route").orderBy("first_entered_at")
+    goes_on = F.col("first_entered_at") <= F.lag("last_entered_at").over(in_order) + F.make_dt_interval(secs=F.lit(seconds))
+    return (within_days.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_sitting", F.sum("_new").over(in_order)).groupBy("route", "_sitting")
+            .agg(F.min("first_entered_at").alias("first_entered_at"), F.max("last_entered_at").alias("last_entered_at"),
+                 F.sum("nentries").alias("nentries"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+            .drop("_sitting"))
