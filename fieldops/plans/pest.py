@@ -499,7 +499,16 @@ def work_order_summary(work_orders: DataFrame, booked_hours: DataFrame,
 def baiting_of_orders(labour: DataFrame, comments: DataFrame, *keys: str,
                       count_labour_once: bool = False) -> DataFrame:
     """Labour and comment totals joined on ``keys`` into days baited, hours and dry-ice uses."""
-    joined = labour.join(comments, list(keys), "left")
+    return _baiting(labour.join(comments, list(keys), "left"), *keys, count_labour_once=count_labour_once)
+
+
+def work_order_summary_from_totals(work_orders: DataFrame, totals: DataFrame, count_labour_once: bool = False) -> DataFrame:
+    """``work_order_summary`` from each order's ``ndays``, ``hours``, ``ncomments`` and ``nice``, as a stream keeps them."""
+    booked = rodent_work_orders(work_orders).select("evt_code").join(totals.filter("ndays > 0"), "evt_code")
+    return _baiting(booked, "evt_code", count_labour_once=count_labour_once)
+
+
+def _baiting(joined: DataFrame, *keys: str, count_labour_once: bool) -> DataFrame:
     times = F.lit(1) if count_labour_once else F.greatest(F.coalesce("ncomments", F.lit(0)), F.lit(1))
     return joined.select(
         *keys,
