@@ -64,6 +64,15 @@ def latest_run(spark: SparkSession, *tables: tuple[str, ...]) -> str | None:
     return max(set.intersection(*finished), default=None)
 
 
+def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match ``pattern``, relative to it, and hold a finished table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(conf).globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{pattern}/_SUCCESS"))
+    depth = pattern.count("/") + 1
+    return ["/".join(f.getPath().getParent().toString().split("/")[-depth:]) for f in found or []]
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new Parquet table at ``path``; an existing path is an error.
 

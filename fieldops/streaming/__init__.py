@@ -1,11 +1,11 @@
 """Structured Streaming versions of the service totals."""
 
 from fieldops.streaming.service_streams import (
-    booked_labour_updates, current_table, daily_service_updates, order_baiting_updates, read_booking_stream,
+    booked_labour_updates, compact_update_log, current_table, daily_service_updates, order_baiting_updates, read_booking_stream,
     read_comment_stream, read_task_stream, site_task_updates, start_update_log, weekly_visit_day_updates)
 
 __all__ = [
-    "booked_labour_updates", "current_table", "daily_service_updates", "order_baiting_updates",
+    "booked_labour_updates", "compact_update_log", "current_table", "daily_service_updates", "order_baiting_updates",
     "read_booking_stream", "read_comment_stream", "read_task_stream", "site_task_updates", "start_update_log",
     "weekly_visit_day_updates",
 ]
