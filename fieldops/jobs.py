@@ -171,11 +171,14 @@ def site_review_report_incl_withdrawn_later(spark, tables_dir, start=S, end=E) -
                                       start, end, include_withdrawn_later=True)
 
 
-def site_review_report_by_fiscal_year(spark, tables_dir, start=FACT_SPAN_START,
-                                      end=FACT_SPAN_END) -> DataFrame:
-    """The site review over the whole fact span with weeks keyed on
+def site_review_report_by_fiscal_year(spark, tables_dir, start: date | None = None,
+                                      end: date | None = None) -> DataFrame:
+    """The site review, by default over all dates of the task log, with weeks keyed on
     (fiscal_year, fiscal_week), so equal labels of different years stay apart."""
     t = Tables(spark, tables_dir)
+    if start is None or end is None:
+        first, last = service.worked_span(t.daily_tasks)
+        start, end = start or first, end or last
     return service.site_review_report(t.calendar, t.properties, t.daily_tasks, t.sla_history,
                                       start, end, year_unique_weeks=True)
 
@@ -387,9 +390,12 @@ def route_entry_sessions(spark, tables_dir, gap: timedelta = entries.SESSION_GAP
     return entries.route_entry_sessions(Tables(spark, tables_dir).daily_tasks, gap)
 
 
-def service_hour_percentiles(spark, tables_dir, start=FACT_SPAN_START, end=FACT_SPAN_END) -> DataFrame:
-    """Hours worked on a visit day, by district and service level: median, 90th and 99th percentile."""
+def service_hour_percentiles(spark, tables_dir, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Hours worked on a visit day, by district and service level, by default over all dates of the task log."""
     t = Tables(spark, tables_dir)
+    if start is None or end is None:
+        first, last = service.worked_span(t.daily_tasks)
+        start, end = start or first, end or last
     return service_hours.service_hour_percentiles(t.daily_tasks, t.sla_history, start, end)
 
 

@@ -56,6 +56,12 @@ def work_tasks_in_period(daily_tasks: DataFrame, start: date = DEFAULT_START,
                               & equals_ignoring_case(F.col("activity"), WORK))
 
 
+def worked_span(daily_tasks: DataFrame) -> tuple[date, date]:
+    """First and last date of the task log; today if it is empty."""
+    first, last = daily_tasks.agg(F.min("date_worked"), F.max("date_worked")).first()
+    return first or date.today(), last or date.today()
+
+
 def unit_visit_days(daily_tasks: DataFrame, start: date = DEFAULT_START,
                     end: date = DEFAULT_END) -> DataFrame:
     """Distinct property-days with work; a NULL property is its own value.

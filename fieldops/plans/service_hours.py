@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.config import FACT_SPAN_END, FACT_SPAN_START
+from fieldops.config import DEFAULT_END, DEFAULT_START
 from fieldops.operators.intervals import effective_dated_join
 from fieldops.plans.quality import sla_resolved_periods
 from fieldops.plans.service import daily_service
@@ -15,8 +15,8 @@ from fieldops.plans.service import daily_service
 SKETCH_K = 2048        # ranks are off by about 0.1 %; a sketch takes tens of kilobytes
 
 
-def service_hour_percentiles(daily_tasks: DataFrame, sla_history: DataFrame, start: date = FACT_SPAN_START,
-                             end: date = FACT_SPAN_END, sketch_k: int = SKETCH_K) -> DataFrame:
+def service_hour_percentiles(daily_tasks: DataFrame, sla_history: DataFrame, start: date = DEFAULT_START,
+                             end: date = DEFAULT_END, sketch_k: int = SKETCH_K) -> DataFrame:
     """Median, 90th and 99th percentile of the hours worked on a property's visit day.
 
     A day counts under the district and service level in force for the property then. Days without one, and days on

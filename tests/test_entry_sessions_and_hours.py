@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from fieldops.plans.entries import route_entry_sessions
+from fieldops.plans.service import worked_span
 from fieldops.plans.service_hours import service_hour_percentiles
 from fieldops.sources.tables import Tables
 
@@ -38,7 +39,9 @@ def test_a_day_counts_under_the_level_in_force(spark):
     level = lambda sla, first, last: {"unit_id": "Q1", "borough": "Q", "district": "Q-01", "sla_id": sla, "sla_min_days": 1,
                                       "effective_start_adj": d(first), "effective_end_adj": d(last)}
     history = table(spark, "sla_history", [level("A", "01-01", "01-31"), level("B", "02-01", "02-28")])
-    rows = sorted(tuple(r) for r in service_hour_percentiles(log, history).collect())
+    first, last = worked_span(log)
+    assert (first, last) == (d("01-01"), d("03-01"))
+    rows = sorted(tuple(r) for r in service_hour_percentiles(log, history, first, last).collect())
     assert rows == [("Q-01", "A", 3, 5.0, 9.0, 9.0), ("Q-01", "B", 1, 4.0, 4.0, 4.0)]
 
 
@@ -53,7 +56,7 @@ def test_percentiles_are_close_to_exact_ranks(spark, sketch_k, error):
     history = table(spark, "sla_history", [
         {"unit_id": u, "borough": "Q", "district": "Q-01", "sla_id": "A", "sla_min_days": 1,
          "effective_start_adj": d("01-01", 2022), "effective_end_adj": d("12-31")} for u in units])
-    row, = service_hour_percentiles(t.daily_tasks, history, sketch_k=sketch_k).collect()
+    row, = service_hour_percentiles(t.daily_tasks, history, *worked_span(t.daily_tasks), sketch_k=sketch_k).collect()
     exact = sorted(float(h) for h in hours.values())
     assert row.visit_days == len(exact)
     for share, value in ((0.5, row.median_hours), (0.9, row.p90_hours), (0.99, row.p99_hours)):
