@@ -1,6 +1,8 @@
 """Physical plans of the reports stay on the JVM, avoid keyless joins and push
 their period filters into the Parquet scans."""
 
+import re
+
 import pytest
 
 from fieldops import jobs
@@ -47,3 +49,9 @@ def test_period_filters_reach_the_scan(spark):
 def test_site_review_builds_its_day_grid_once(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert plan.count("Generate explode") == 1, f"{name} builds the property-day grid more than once"
+
+
+@pytest.mark.parametrize("name", ["site_review_report", "weekly_compliance", "site_review_report_by_fiscal_year"])
+def test_site_review_shuffles_no_row_per_property_and_day(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    assert not re.search(r"hashpartitioning\([^)]*ref_date", plan), f"{name} shuffles its grid by day"
