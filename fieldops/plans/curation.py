@@ -26,6 +26,7 @@ CURATED_TASK_COLUMNS = TASK_COLUMNS[:5] + ["activity_norm"] + TASK_COLUMNS[5:]
 FINDING_COLUMNS = ["inspection_id", "finding_no", "omppropid", "inspection_date",
                    "inspection_status", "feature", "findings", "comments"]
 MAX_HOURS = 24
+BROADCAST_IDS = 5_000_000   # repeated task ids sent to every executor at most, some 300 MB there
 
 
 def is_malformed_task() -> F.Column:
@@ -50,6 +51,22 @@ def latest_per_task(tasks: DataFrame) -> DataFrame:
             .select(*cols))
 
 
+def latest_where_repeated(tasks: DataFrame, ids: DataFrame, ids_path: str) -> DataFrame:
+    """``latest_per_task`` for tasks of which few repeat: only the rows of these are regrouped.
+
+    ``ids`` holds the ``task_id`` of every row that may share it with another. Those that do are
+    written to ``ids_path`` and broadcast; if they are too many for that, all rows are regrouped.
+    """
+    write_table(ids.groupBy("task_id").count().filter("count > 1 AND task_id IS NOT NULL").select("task_id"), ids_path)
+    repeated = tasks.sparkSession.read.schema("task_id long").parquet(ids_path)
+    if repeated.count() > BROADCAST_IDS:
+        return latest_per_task(tasks)
+    named = tasks.filter("task_id IS NOT NULL")
+    once = named.join(F.broadcast(repeated), "task_id", "left_anti")
+    again = named.join(F.broadcast(repeated), "task_id", "left_semi").unionByName(tasks.filter("task_id IS NULL"))
+    return once.unionByName(latest_per_task(again)).select(*tasks.columns)
+
+
 def with_normal_activity(tasks: DataFrame) -> DataFrame:
     """Tasks as the curated table holds them, with ``activity_norm``."""
     normal = F.lower(strip_whitespace(F.col("activity")))
@@ -115,11 +132,19 @@ def merge_into_table(spark: SparkSession, curated_path: str, batch: DataFrame,
     partitions that ``ingest_daily_tasks`` writes; the task's own columns are
     returned. Pass ``curated_is_unique``
     for a table written by ``ingest_daily_tasks`` or by an earlier merge.
+
+    Ids are compared first, alone. Whole rows are then shuffled once, by day for writing, except the few whose
+    id repeats. Those ids are kept in ``<output_path>-repeated-ids``.
     """
     if curated_path.rstrip("/") == output_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new path")
     curated = spark.read.parquet(curated_path).select(*TASK_COLUMNS)
-    merged = with_normal_activity(merge_task_batch(curated, batch, curated_is_unique))
+    batch = batch.select(*TASK_COLUMNS)
+    ids, new = curated.select("task_id"), batch.select("task_id")
+    if curated_is_unique:
+        ids = ids.join(new.distinct(), "task_id", "left_semi")
+    merged = with_normal_activity(latest_where_repeated(
+        curated.unionByName(batch), ids.unionByName(new), f"{output_path.rstrip('/')}-repeated-ids"))
     write_table(merged.hint("rebalance", "date_worked"), output_path, ["date_worked"])
     return read_back(spark, output_path, TASK_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldops.plans import curation
 from fieldops.sources.tables import Tables
 
-from conftest_shared import sf_dir, table
+from conftest_shared import d, sf_dir, table, ts
 
 
 def _tasks(spark):
@@ -105,3 +105,17 @@ def test_flatten_findings_positions(spark):
     got = [(r.inspection_id, r.finding_no, r.feature)
            for r in curation.flatten_findings(insp).orderBy("finding_no").collect()]
     assert got == [(1, 1, "Litter"), (1, 2, "Lawn"), (1, 3, "Litter")]
+
+
+@pytest.mark.parametrize("ids_at_once", [curation.BROADCAST_IDS, 0])
+def test_a_merge_regroups_only_tasks_that_repeat(spark, tmp_path, monkeypatch, ids_at_once):
+    """Made-up entries: task 1 corrected later, task 2 sent twice, two without an id."""
+    monkeypatch.setattr(curation, "BROADCAST_IDS", ids_at_once)
+    entry = lambda task, hour, notes: {"task_id": task, "date_worked": d("01-05"), "entered_at": ts("01-05", hour), "notes": notes}
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    table(spark, "daily_tasks", [entry(1, 8, "first"), entry(2, 8, "same"), entry(3, 8, "old"), entry(None, 8, "a")]).write.parquet(old)
+    batch = table(spark, "daily_tasks", [entry(1, 9, "later"), entry(2, 8, "same"), entry(4, 9, "new"), entry(None, 9, "b")])
+    merged = curation.merge_into_table(spark, old, batch, new, curated_is_unique=True)
+    assert {(r.task_id, r.notes) for r in merged.collect()} == {(1, "later"), (2, "same"), (3, "old"), (4, "new"), (None, "b")}
+    assert merged.count() == 5
+    assert sorted(r.task_id for r in spark.read.parquet(f"{new}-repeated-ids").collect()) == [1, 2]
