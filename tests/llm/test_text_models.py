@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,6 +88,23 @@ def test_repeated_rows_read_like_one(spark, corpus):
             assert r[c] == pytest.approx(alone[r.doc_id][c])
 
 
+def shuffle_files(spark):
+    """The shuffle files now on the disks of this session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f.name for d in disks for f in Path(d).rglob("shuffle_*.data")}
+
+
+def test_finished_steps_leave_no_shuffles(spark, corpus):
+    spark.range(100).repartition(3).count()     # other queries keep theirs
+    before = shuffle_files(spark)
+    judged = judge_perplexity(corpus, corpus.filter("doc_id < 40").select("doc_id"))
+    until = time.monotonic() + 20               # files are deleted in the background
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert judged.count() == corpus.count()
+
+
 def ordered(words, seed):
     """Made-up text in which every word has few successors."""
     rng, at, made = random.Random(seed), 0, []
