@@ -14,6 +14,7 @@ from fieldops.llm.language_id import fit, keep_identified, language_of, train_la
 from fieldops.llm.perplexity import judge_perplexity, ngram_codes, train_perplexity_model
 from fieldops.llm.text_quality import common_words, js_distance, judge_quality, keep_good
 from fieldops.llm.word_model import train_word_model, word_hashes, word_scores
+from fieldops.sources.storage import shared_dir
 from made_up import LANGUAGES, ODD_TEXTS, documents, prose
 
 LANGS = ["en", "es"] * 40
@@ -170,6 +171,38 @@ def test_word_scores_match_plain_loops(spark):
         assert gains[i] + unseen * (len(t) - 2) == pytest.approx(sum(math.log(odds(*g)) for g in zip(t, t[1:], t[2:])))
 
 
+def test_frequent_words_are_split_without_changing_scores(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["the", "of", *map(str, range(40))], [30, 20] + [1] * 40, k=60)) for _ in range(12)]
+    odds = plain_odds(texts)
+    model, unseen = train_word_model(documents(spark, texts))
+    assert max(share for _, share in model.frequent) > 0.2
+    trials = [" ".join(rng.choices(["the", "of", "7", "new"], k=30)) for _ in range(3)]
+    docs = documents(spark, trials).selectExpr("text", "doc_id AS text_key", "false AS trusted")
+    gains = {r.text_key: r.gain for r in word_scores(docs, model).collect()}
+    for i, text in enumerate(trials):
+        t = ["<", "<", *text.split(), ">"]
+        assert gains[i] + unseen * (len(t) - 2) == pytest.approx(sum(math.log(odds(*g)) for g in zip(t, t[1:], t[2:])))
+
+
+def test_words_of_one_trusted_text_are_new_to_it(spark):
+    texts = ["a b", "a b", "zz yy", "never seen"]
+    docs = spark.createDataFrame([(t, i - 3, i < 3) for i, t in enumerate(texts)], "text string, text_key long, trusted boolean")
+    model, _ = train_word_model(docs.filter("trusted"))
+    gains = {r.text_key: r.gain for r in word_scores(docs, model).collect()}
+    assert gains[-1] == pytest.approx(gains[0]) and gains[-3] == gains[-2] > gains[0]
+
+
+def test_trigrams_are_not_kept_on_disk(spark):
+    rng, words = random.Random(3), 100_000
+    docs = documents(spark, [" ".join(str(rng.randrange(2000)) for _ in range(words // 20)) for _ in range(20)])
+    kept = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = kept()
+    model, _ = train_word_model(docs)
+    word_scores(docs.selectExpr("text", "doc_id AS text_key", "false AS trusted"), model).count()
+    assert kept() - before < 30 * words
+
+
 def test_words_of_any_script():
     counts = word_hashes(["Two words", "", "don't!", "два слова", "中文字", " \n"])[1]
     assert counts.tolist() == [2, 0, 4, 2, 3, 0]
