@@ -4,11 +4,11 @@ from fieldops.operators.calendar import (
     calendar_weeks, fiscal_week_days, period_days)
 from fieldops.operators.hierarchy import keep_group_minimum, site_parent_rollup
 from fieldops.operators.intervals import (
-    clipped_days, effective_dated_join, interval_groups_or_none, intervals_without_days,
+    clipped_days, effective_dated_join, expand_to_groups, interval_groups_or_none, intervals_without_days,
     null_safe_anti_join, pair_intervals_with_days, pair_intervals_with_groups)
 
 __all__ = [
-    "calendar_weeks", "clipped_days", "effective_dated_join",
+    "calendar_weeks", "clipped_days", "effective_dated_join", "expand_to_groups",
     "fiscal_week_days", "interval_groups_or_none", "intervals_without_days", "keep_group_minimum", "null_safe_anti_join",
     "pair_intervals_with_days", "pair_intervals_with_groups", "period_days", "period_length",
     "site_parent_rollup",

weekly_sla_all_boroughs: expand SLA terms to weeks last

Symptom: the weekly SLA report over three years spilled, since it hashed, shuffled and sorted one row per property and week.
Evidence: over 0.08 GB in a session with 1 GB of memory, three stages of 7.3 million rows each spilled 3,028 MB from memory (175 MB on disk), in the distinct over weeks and in the join with the visits.
Fix: versions of equal terms are gathered per property and joined with its description and its weekly visits, at most one entry per week of the period; only then do they expand to weeks, which go straight to the output.
Effect: at 1 GB of input CPU 1291 -> 875 s, shuffle 4.17 -> 0.76 GB, spill 0.46 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 6040 -> 3658 s, shuffle 29.08 -> 4.81 GB, spill 2.89 -> 0.00 GB, read 1.39 -> 1.37 GB, longest task 104 -> 100 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1220 -> 786 s, shuffle 4.08 -> 0.65 GB, spill 0.46 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -27,13 +27,13 @@ from pyspark.sql import types as T
 
 from fieldops.config import DEFAULT_BOROUGH, DEFAULT_END, DEFAULT_START
 from fieldops.functions.dates import (
-    check_period, date_in, day_of_timestamp_in, interval_touches, midnight,
+    check_period, date_in, date_lit, day_of_timestamp_in, interval_touches, midnight,
     timestamp_between_midnights)
 from fieldops.functions.text import WORK, equals_ignoring_case
 from fieldops.operators.calendar import (
     calendar_weeks, fiscal_week_days, period_days)
 from fieldops.operators.intervals import (
-    effective_dated_join, interval_groups_or_none, intervals_without_days,
+    effective_dated_join, expand_to_groups, interval_groups_or_none, intervals_without_days,
     pair_intervals_with_days)
 
 SUM_HOURS = T.DecimalType(20, 2)
@@ -184,35 +184,46 @@ def calendar_sla_full_join(calendar: DataFrame, sla_history: DataFrame,
 
 def unit_week_targets(calendar: DataFrame, sla_history: DataFrame, properties: DataFrame,
                       start: date = DEFAULT_START, end: date = DEFAULT_END,
-                      borough: str | None = DEFAULT_BOROUGH) -> DataFrame:
+                      borough: str | None = DEFAULT_BOROUGH, beside: DataFrame | None = None) -> DataFrame:
     """Distinct SLA terms in force per unit and calendar week of the period.
 
     A version pairs with every week holding a selected day inside its
     interval; a version pairing with no day yields one row with a NULL
     ``week_start``. No level is filtered out here.
 
+    The versions of equal terms are gathered first and expand to their weeks
+    last, so no row per unit and week is shuffled or sorted. ``beside``, with
+    at most one row per ``unit_id``, is joined in between; its other columns
+    come last.
+
     Columns: week_start, unit_id, unit_desc, borough, district, sla_id,
     sla_min_days, sla_max_days.
     """
     weeks = calendar_weeks(calendar, start, end).select("ref_date", "week_start")
     versions = borough_versions(sla_history, start, end, borough).select(*SLA_COLUMNS)
     terms = ["unit_id", "borough", "district", "sla_id", "sla_min_days", "sla_max_days"]
-    # One pass marks each version's weeks, or NULL where a bucket holds none;
-    # a version whose rows are all NULL covers no selected day. Identical
-    # versions behave identically, and the result is distinct, so a version
-    # is identified by its columns.
-    rows = interval_groups_or_none(versions, weeks, "effective_start_adj", "effective_end_adj",
-                                   start, end, "week_start")
-    matched = rows.filter(F.col("week_start").isNotNull()).select("week_start", *terms).distinct()
-    lonely = (rows.groupBy(*SLA_COLUMNS)
-              .agg(F.max(F.col("week_start").isNotNull()).alias("_any_week"))
-              .filter(~F.col("_any_week"))
-              .select(F.lit(None).cast("date").alias("week_start"), *terms).distinct())
-    distinct_terms = matched.unionByName(lonely)
+    lo, hi = F.col("effective_start_adj"), F.col("effective_end_adj")
+    first, last = F.greatest(lo, date_lit(start)), F.least(hi, date_lit(end))
+    in_force = (versions.filter(lo.isNotNull() & hi.isNotNull() & (first <= last)).groupBy(*terms)
+                .agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("_spans")))
+    # Only a version that does not begin on a selected day can be without any. Identical
+    # versions behave identically, so a version is identified by its columns.
+    days = F.broadcast(period_days(calendar, start, end).select("ref_date"))
+    unsure = versions.join(days, (F.col("ref_date") == first) & F.col("ref_date").between(lo, hi), "left_anti")
+    lonely = (interval_groups_or_none(unsure, weeks, "effective_start_adj", "effective_end_adj",
+                                      start, end, "week_start")
+              .groupBy(*SLA_COLUMNS).agg(F.max(F.col("week_start").isNotNull()).alias("_any_week"))
+              .filter(~F.col("_any_week")).select(*terms).distinct())
     desc = properties.select(F.col("omppropid").alias("_prop"),
                              F.col("description").alias("unit_desc"))
-    return (distinct_terms.join(desc, distinct_terms["unit_id"] == desc["_prop"], "left")
-            .select("week_start", "unit_id", "unit_desc", *terms[1:]))
+    rows = in_force.unionByName(lonely, allowMissingColumns=True)
+    rows = rows.join(desc, rows["unit_id"] == desc["_prop"], "left")
+    more = []
+    if beside is not None:
+        more = [c for c in beside.columns if c != "unit_id"]
+        rows = rows.join(beside, "unit_id", "left")
+    return (expand_to_groups(rows, weeks, "_spans", start, "week_start")
+            .select("week_start", "unit_id", "unit_desc", *terms[1:], *more))
 
 
 def _progress(visits: F.Column, target: F.Column) -> F.Column:
@@ -236,18 +247,16 @@ def sla_progress(calendar: DataFrame, sla_history: DataFrame, daily_tasks: DataF
     Columns: week_start, unit_id, borough, district, sla_id, sla_min_days,
     sla_max_days, visits, progress.
     """
-    targets = unit_week_targets(calendar, sla_history, properties, start, end, borough)
-    visits = weekly_visit_days(calendar, daily_tasks, start, end).select(
-        F.col("omppropid").alias("_v_unit"), F.col("week_start").alias("_v_week"),
-        F.col("visits").alias("_v_visits"))
-    joined = targets.join(
-        visits, (targets["unit_id"] == visits["_v_unit"])
-        & (targets["week_start"] == visits["_v_week"]), "left")
-    n = F.coalesce(F.col("_v_visits"), F.lit(0))
+    visits = (weekly_visit_days(calendar, daily_tasks, start, end)
+              .filter(F.col("omppropid").isNotNull() & F.col("week_start").isNotNull())
+              .groupBy(F.col("omppropid").alias("unit_id"))
+              .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "visits"))).alias("_visits")))
+    targets = unit_week_targets(calendar, sla_history, properties, start, end, borough, visits)
+    n = F.coalesce(F.col("_visits")[F.col("week_start")], F.lit(0))
     cols = ["week_start", "unit_id"] + (["unit_desc"] if with_desc else []) + [
         "borough", "district", "sla_id", "sla_min_days", "sla_max_days"]
-    return joined.select(*cols, n.alias("visits"),
-                         _progress(n, F.col("sla_min_days")).alias("progress"))
+    return (targets.withColumn("visits", n)
+            .select(*cols, "visits", _progress(F.col("visits"), F.col("sla_min_days")).alias("progress")))
 
 
 def weekly_sla_report(calendar: DataFrame, sla_history: DataFrame, daily_tasks: DataFrame,
@@ -262,9 +271,9 @@ def weekly_sla_report(calendar: DataFrame, sla_history: DataFrame, daily_tasks:
     Columns: week_start, Boro_Code, district, sla, property_number,
     property_name, visits, SLAProgress.
     """
-    rows = (sla_progress(calendar, sla_history, daily_tasks, properties, start, end, borough,
+    reportable = sla_history.filter(F.col("unit_id").isNotNull() & (F.col("sla_id") != F.lit("N")))
+    rows = (sla_progress(calendar, reportable, daily_tasks, properties, start, end, borough,
                          with_desc=True)
-            .filter(F.col("unit_id").isNotNull() & (F.col("sla_id") != F.lit("N")))
             .select("week_start", F.col("borough").alias("Boro_Code"), "district",
                     F.col("sla_id").alias("sla"), F.col("unit_id").alias("property_number"),
                     F.col("unit_desc").alias("property_name"), "visits",

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from fieldops.operators import (
-    clipped_days, effective_dated_join, keep_group_minimum, pair_intervals_with_days,
+    clipped_days, effective_dated_join, expand_to_groups, keep_group_minimum, pair_intervals_with_days,
     pair_intervals_with_groups, site_parent_rollup)
 
 S, E = date(2024, 1, 3), date(2024, 2, 20)
@@ -64,6 +64,20 @@ def test_interval_pairing_matches_brute_force(spark):
     assert sorted(tuple(r) for r in week_pairs.collect()) == expected_weeks
 
 
+def test_rows_get_each_group_of_their_intervals_once(spark):
+    week_of = dict(_calendar_with_gaps(seed=5))
+    week_of.update({d: date(2000, 1, 2) for d in list(week_of)[::9]})     # a group with days all over the period
+    spans = {}
+    for k, lo, hi in _random_intervals(80, seed=3):
+        if lo is not None and hi is not None and max(lo, S) <= min(hi, E):
+            spans.setdefault(k % 20, []).append((max(lo, S), min(hi, E)))
+    rows = spark.createDataFrame([*spans.items(), (None, None)], "k int, spans array<struct<first: date, last: date>>")
+    days = spark.createDataFrame(list(week_of.items()), "ref_date date, week date")
+    found = expand_to_groups(rows, days, "spans", S, "week").select("k", "week")
+    expected = {(k, w) for k, some in spans.items() for d, w in week_of.items() if any(a <= d <= b for a, b in some)}
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*expected, (None, None)], key=str)
+
+
 def test_effective_dated_join_keeps_every_version(spark):
     left = spark.createDataFrame([("U1", date(2024, 1, 5)), ("U2", date(2024, 1, 5))],
                                  "unit string, day date")

@@ -55,3 +55,10 @@ def test_site_review_builds_its_day_grid_once(spark, name):
 def test_site_review_shuffles_no_row_per_property_and_day(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert not re.search(r"hashpartitioning\([^)]*ref_date", plan), f"{name} shuffles its grid by day"
+
+
+@pytest.mark.parametrize("name", ["weekly_sla_report", "weekly_sla_all_boroughs", "unit_week_targets"])
+def test_sla_terms_are_shuffled_before_they_expand_to_weeks(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    assert not re.search(r"hashpartitioning\([^)]*week_start[^)]*sla_id", plan), f"{name} shuffles a row per unit and week"
+    assert not re.search(r"hashpartitioning\(unit_id[^)]*week_start", plan), f"{name} shuffles a row per unit and week"

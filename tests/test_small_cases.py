@@ -24,6 +24,24 @@ def test_level_periods_join_equal_terms_only(spark):
         ("A", "Q-1", d("01-26"), d("01-27"), 1), ("B", None, d("01-05"), d("01-30"), 1)], key=str)
 
 
+def test_weekly_report_of_odd_versions(spark):
+    days = table(spark, "calendar", [{"ref_date": d(f"01-{n:02}"), "calndr_year": 2024, "calndr_week": (n + 6) // 7}
+                                     for n in range(1, 15) if n != 3])
+    version = {"borough": "Q", "sla_id": "A", "sla_min_days": 2}
+    spans = [("Q1", d("01-01"), d("01-05")), ("Q1", d("01-01"), d("01-05")), ("Q1", d("01-04"), d("01-09")),   # overlap in the first week
+             ("Q2", d("01-03"), d("01-03")), ("Q2", d("01-03"), d("01-08")),     # the 3rd is no day of the calendar
+             ("Q3", d("01-02"), None), (None, d("01-01"), d("01-14"))]
+    versions = table(spark, "sla_history", [{"unit_id": unit, "effective_start_adj": lo, "effective_end_adj": hi, **version}
+                                            for unit, lo, hi in spans])
+    tasks = table(spark, "daily_tasks", [{"omppropid": unit, "activity": "WORK", "date_worked": day} for unit, day in [
+        ("Q1", d("01-02")), ("Q1", d("01-02")), ("Q1", d("01-03")), ("Q1", d("01-08")), ("Q1", d("01-09")), (None, d("01-02"))]])
+    properties = table(spark, "properties", [{"omppropid": "Q1", "description": name} for name in ("old", "new")])
+    found = service.weekly_sla_report(days, versions, tasks, properties, d("01-01"), d("01-14"), "Q")
+    assert rows(found, "property_number", "property_name", "week_start", "visits", "SLAProgress") == sorted([
+        *(("Q1", name, *week) for name in ("old", "new") for week in [(d("01-01"), 1, 50.0), (d("01-08"), 2, 100.0)]),
+        ("Q2", None, None, 0, 0.0), ("Q2", None, d("01-01"), 0, 0.0), ("Q2", None, d("01-08"), 0, 0.0), ("Q3", None, None, 0, 0.0)], key=str)
+
+
 def test_why_orders_are_not_credited(spark):
     orders = ["credited", "bare", "flat", "case", "other", "idle"]
     work = table(spark, "work_orders", [{"evt_code": o, "evt_standwork": "PEST", "evt_desc": "rats seen"} for o in orders])
