@@ -134,17 +134,20 @@ def merge_into_table(spark: SparkSession, curated_path: str, batch: DataFrame,
     for a table written by ``ingest_daily_tasks`` or by an earlier merge.
 
     Ids are compared first, alone. Whole rows are then shuffled once, by day for writing, except the few whose
-    id repeats. Those ids are kept in ``<output_path>-repeated-ids``.
+    id repeats. Those ids are kept in ``<output_path>-repeated-ids``. The batch is used in several steps, so it is
+    computed once and kept in ``<output_path>-batch``.
     """
-    if curated_path.rstrip("/") == output_path.rstrip("/"):
+    output = output_path.rstrip("/")
+    if curated_path.rstrip("/") == output:
         raise ValueError("the merged table must be written to a new path")
     curated = spark.read.parquet(curated_path).select(*TASK_COLUMNS)
-    batch = batch.select(*TASK_COLUMNS)
+    write_table(batch.select(*TASK_COLUMNS), f"{output}-batch")
+    batch = read_back(spark, f"{output}-batch", TASK_COLUMNS)
     ids, new = curated.select("task_id"), batch.select("task_id")
     if curated_is_unique:
         ids = ids.join(new.distinct(), "task_id", "left_semi")
     merged = with_normal_activity(latest_where_repeated(
-        curated.unionByName(batch), ids.unionByName(new), f"{output_path.rstrip('/')}-repeated-ids"))
+        curated.unionByName(batch), ids.unionByName(new), f"{output}-repeated-ids"))
     write_table(merged.hint("rebalance", "date_worked"), output_path, ["date_worked"])
     return read_back(spark, output_path, TASK_COLUMNS)
 

@@ -119,3 +119,21 @@ def test_a_merge_regroups_only_tasks_that_repeat(spark, tmp_path, monkeypatch, i
     assert {(r.task_id, r.notes) for r in merged.collect()} == {(1, "later"), (2, "same"), (3, "old"), (4, "new"), (None, "b")}
     assert merged.count() == 5
     assert sorted(r.task_id for r in spark.read.parquet(f"{new}-repeated-ids").collect()) == [1, 2]
+
+
+def test_a_merge_computes_its_batch_once(spark, tmp_path):
+    """Made-up entries, counted as the batch is computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    entries = [{"task_id": task, "date_worked": d("01-05"), "entered_at": ts("01-05", 8)} for task in (1, 2, 2, None)]
+    rows = table(spark, "daily_tasks", entries)
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    rows.filter("task_id = 1").write.parquet(old)
+    batch = spark.createDataFrame(rows.rdd.map(counted), rows.schema)
+    merged = curation.merge_into_table(spark, old, batch, new, curated_is_unique=True)
+    assert sorted((r.task_id for r in merged.collect()), key=str) == [1, 2, None]
+    assert computed.value == len(entries)
