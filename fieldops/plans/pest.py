@@ -90,11 +90,14 @@ def _period_work_by_object(daily_tasks: DataFrame, start: date, end: date) -> Da
     return work_totals(daily_tasks.filter(date_in(F.col("date_worked"), start, end)), "gisobjid")
 
 
-def work_totals(daily_tasks: DataFrame, *keys: str | Column) -> DataFrame:
+def work_totals(daily_tasks: DataFrame, *keys: str | Column, objects: DataFrame | None = None) -> DataFrame:
     """Work tasks aggregated by ``keys``, made of ``gisobjid`` and ``date_worked``.
 
     Reduced first to (object, day, packer) so that distinct-day counts and
-    sums come out of one two-level aggregation without an ``Expand``.
+    sums come out of one two-level aggregation without an ``Expand``. With
+    ``objects`` only the work on their ``gisobjid`` counts; other rows go
+    before the second level, or before the first if ``objects`` is small
+    enough to broadcast.
     """
     tasks = daily_tasks.filter(equals_ignoring_case(F.col("activity"), WORK)
                                & F.col("gisobjid").isNotNull())
@@ -103,6 +106,8 @@ def work_totals(daily_tasks: DataFrame, *keys: str | Column) -> DataFrame:
                     F.sum(F.col("nhours") * F.col("ncrew")).alias("crew_hours"),
                     F.sum(flag(contains_ci(F.col("notes"), OVERFLOW))).alias("overflow"),
                     F.sum(flag(contains_ci(F.col("notes"), FOOD))).alias("food")))
+    if objects is not None:
+        per_day = per_day.join(objects.select("gisobjid"), "gisobjid", "left_semi")
     cleaning, packer = ~F.col("packer"), F.col("packer")
     return per_day.groupBy(*keys).agg(
         F.sum("n").alias("ntasks"),

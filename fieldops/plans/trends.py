@@ -123,7 +123,7 @@ def monthly_site_scorecard(sites: DataFrame, daily_tasks: DataFrame, inspections
     grid = sites.select("omppropid", "gispropnum", F.lit(True).alias("is_site"),
                         F.explode(months).alias("month"))
 
-    work = (work_totals(daily_tasks, "gisobjid", month_of("date_worked"))
+    work = (work_totals(daily_tasks, "gisobjid", month_of("date_worked"), objects=sites)
             .withColumnRenamed("last_day", "last_entry")
             .join(sites.select("gisobjid", "omppropid"), "gisobjid"))
     inspected = inspected_days(inspections).groupBy("omppropid", month_of("day")).agg(

@@ -62,3 +62,9 @@ def test_sla_terms_are_shuffled_before_they_expand_to_weeks(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert not re.search(r"hashpartitioning\([^)]*week_start[^)]*sla_id", plan), f"{name} shuffles a row per unit and week"
     assert not re.search(r"hashpartitioning\(unit_id[^)]*week_start", plan), f"{name} shuffles a row per unit and week"
+
+
+def test_monthly_scorecard_drops_the_work_of_other_objects_before_a_shuffle(spark):
+    plan = plan_text(jobs.monthly_site_scorecard(spark, sf_dir("sf0.001")))
+    below = re.search(r"\[gisobjid#\d+L?\], \[gisobjid#\d+L?\], LeftSemi[^\n]*\n(.*?)FileScan", plan, re.S)
+    assert below and "Exchange" not in below[1]

@@ -45,6 +45,20 @@ def test_latest_dates_ignore_later_months_and_idle_months_stay(spark):
     assert trends.monthly_site_scorecard(sites, *map(empty, ["daily_tasks", *rest])).count() == 0
 
 
+def test_work_counts_for_every_site_of_its_object_only(spark):
+    sites = table(spark, "sites", [{"omppropid": site, "gispropnum": "P", "gisobjid": obj}
+                                   for site, obj in [("S1", 7), ("S2", 7), ("S3", None), ("S4", 8)]])
+    tasks = table(spark, "daily_tasks", [{"gisobjid": obj, "date_worked": d(day), "activity": "work"} for obj, day in [
+        (7, "01-05"), (7, "01-05"), (None, "01-06"), (9, "01-07"), (9, "02-07")]])
+    rest = ["inspections", "audits", "audit_hazards", "work_orders", "booked_hours", "order_comments", "order_objects"]
+    got = trends.monthly_site_scorecard(sites, tasks, *(table(spark, name, []) for name in rest))
+    first = got.filter("month = '2024-01-01'").select("omppropid", "ncleaning_visits", "ncleaning_days", "last_entry")
+    assert sorted(map(tuple, first.collect()), key=str) == sorted([
+        ("S1", 2, 1, d("01-05")), ("S2", 2, 1, d("01-05")), ("S3", 1, 0, None), ("S4", 1, 0, None),
+        (None, 6, 2, d("01-05"))], key=str)
+    assert got.count() == 10
+
+
 def test_baiting_between_inspections(spark):
     burrows = lambda n: [("Litter", "", f"holes [{n}]")]
     done = lambda i, at, n, site="S1": {"inspection_id": i, "omppropid": site, "inspection_date": at,
